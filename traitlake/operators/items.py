@@ -1,10 +1,9 @@
 """Item-level psychometrics over keyed answers: item statistics, reliability,
 item-total correlations and the inter-item correlation matrix.
 
-The correlation matrix comes from one aggregate of sufficient statistics
-(count, sums and cross-product sums of the answers, centred on the scale
-midpoint). Its size depends on the number of items only, so the 50 x 50
-matrix is the one thing brought to the driver, e.g. for eigenvalues.
+The correlation matrix is accumulated across partitions by MLlib; its size
+depends on the number of items only, so the 50 x 50 matrix is the one thing
+brought to the driver, e.g. for eigenvalues and factor loadings.
 """
 
 from __future__ import annotations
@@ -73,52 +72,40 @@ def item_total_correlations(keyed: DataFrame, spec: Questionnaire = BIG_FIVE) ->
     return keyed.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def moment_sums(keyed: DataFrame, cols: tuple[str, ...], center: float) -> DataFrame:
-    """One row: ``n``, ``s_i`` = sum of (x_i - center) and ``p_i_j`` = sum of products, i <= j."""
-    xs = [F.col(c) - F.lit(center) for c in cols]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x).alias(f"s_{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"p_{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
-    return keyed.agg(*aggs)
+def correlation_matrix(keyed: DataFrame, spec: Questionnaire = BIG_FIVE):
+    """The item correlation matrix as a numpy array; NaN where an item has zero variance.
 
+    MLlib's Pearson correlation accumulates the Gramian with a tree aggregate
+    over the partitions; only the k x k result reaches the driver. Returns
+    None when fewer than two rows exist.
+    """
+    import numpy as np
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
 
-def _r_expr(i: int, j: int):
-    n = F.col("n").cast("double")
-    cov = n * F.col(f"p_{i}_{j}") - F.col(f"s_{i}") * F.col(f"s_{j}")
-    vi = n * F.col(f"p_{i}_{i}") - F.col(f"s_{i}") * F.col(f"s_{i}")
-    vj = n * F.col(f"p_{j}_{j}") - F.col(f"s_{j}") * F.col(f"s_{j}")
-    defined = (F.col("n") >= 2) & (vi > 0) & (vj > 0)
-    return F.when(defined, cov / F.sqrt(vi * vj))
+    cols = list(spec.items)
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(keyed.select(*cols))
+    try:
+        m = Correlation.corr(vectors.select("_v"), "_v", "pearson").first()[0].toArray()
+    except Exception:
+        if keyed.limit(2).count() < 2:
+            return None
+        raise
+    return np.asarray(m)
 
 
 def correlation_pairs(keyed: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    """Pearson r for every item pair, item_a before item_b in column order."""
-    cols = spec.items
-    sums = moment_sums(keyed, cols, (spec.scale_min + spec.scale_max) / 2.0)
-    rows = [
-        F.struct(F.lit(cols[i]).alias("item_a"), F.lit(cols[j]).alias("item_b"), _r_expr(i, j).alias("r"))
-        for i in range(len(cols))
-        for j in range(i + 1, len(cols))
-    ]
-    return sums.select(F.inline(F.array(*rows)))
-
-
-def correlation_matrix(keyed: DataFrame, spec: Questionnaire = BIG_FIVE):
-    """The item correlation matrix as a numpy array, or None if an item has zero variance."""
-    import numpy as np
+    """Pearson r for every item pair, item_a before item_b in column order; NULL when undefined."""
+    import math
 
     cols = spec.items
-    k = len(cols)
-    sums = moment_sums(keyed, cols, (spec.scale_min + spec.scale_max) / 2.0)
-    row = sums.select(*[_r_expr(i, j).alias(f"r_{i}_{j}") for i in range(k) for j in range(i + 1, k)]).first()
-    m = np.eye(k)
-    for i in range(k):
-        for j in range(i + 1, k):
-            v = row[f"r_{i}_{j}"]
-            if v is None:
-                return None
-            m[i, j] = m[j, i] = v
-    return m
+    m = correlation_matrix(keyed, spec)
+    rows = []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            v = None if m is None else float(m[i, j])
+            rows.append((cols[i], cols[j], None if v is None or math.isnan(v) else v))
+    return keyed.sparkSession.createDataFrame(rows, "item_a string, item_b string, r double")
 
 
 def eigen_table(spark, matrix, k: int) -> DataFrame:
@@ -126,7 +113,7 @@ def eigen_table(spark, matrix, k: int) -> DataFrame:
     import numpy as np
 
     schema = "component int, eigenvalue double, explained double, cumulative double"
-    if matrix is None:
+    if matrix is None or np.isnan(matrix).any():
         return spark.createDataFrame([], schema)
     vals = np.sort(np.linalg.eigvalsh(matrix))[::-1]
     explained = vals / k
