@@ -314,3 +314,27 @@ def careless_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.responses(spark, data_dir)
     base = scores.base_rows(raw, [F.col(c) for c in spec.items + spec.timings], spec)
     return items.careless_indices(base, spec)
+
+
+def five_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-factor fit of the keyed items: rotated loadings and whether each item
+    loads most on its own trait's factor. Empty when an item has zero variance."""
+    import numpy as np
+
+    from traitlake.operators import models
+
+    spec = tables.questionnaire(spark, data_dir)
+    m = items.correlation_matrix(_keyed(spark, data_dir, spec), spec)
+    n = len(spec.traits)
+    if m is None or np.isnan(m).any():
+        return models.loadings_frame(spark, [], n)
+    rows, _ = models.factor_loadings(m, spec, n)
+    return models.loadings_frame(spark, rows, n)
+
+
+def personality_type_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Personality types: k-means clusters of the standardised trait scores, with centres and sizes."""
+    from traitlake.operators import models
+
+    z = summaries.zscores(_sums(spark, data_dir), BIG_FIVE)
+    return models.personality_types(z, k, 7, BIG_FIVE)

@@ -42,7 +42,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole and split on newlines, so line numbers are exact;
     a final newline does not start another line.
     """
-    files = spark.read.option("wholetext", "true").text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("_part"), F.col("value"), "*"
     )
     name_col = "file_name" if "file_name" in files.columns else "_part"
