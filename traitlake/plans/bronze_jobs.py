@@ -55,8 +55,10 @@ def extract(
     """
     spark = raw.sparkSession
     df = bronze_rows(raw, ingestion_ts, spec)
-    stats = quality.gate_stats(df, spec, rules).first()
-    report = quality.report_from_stats(spark.createDataFrame([stats]), len(df.columns), rules).collect()
+    stats_df = quality.gate_stats(df, spec, rules)
+    stats = stats_df.first()
+    one_row = spark.createDataFrame([stats], stats_df.schema)
+    report = quality.report_from_stats(one_row, len(df.columns), rules).collect()
     quality.enforce(report)
     bronze.write_partitioned(df, path, "overwrite")
     verify_read_back(spark, path, stats["rows"], len(df.columns), df.schema)
