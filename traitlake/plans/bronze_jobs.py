@@ -22,6 +22,24 @@ class ReadBackError(RuntimeError):
     """The table read back differs from what was written."""
 
 
+def counted_write(df: DataFrame, write) -> int:
+    """Run ``write(observed_df)`` and return how many rows it wrote.
+
+    The count is observed during the write. When the plan turned out empty,
+    adaptive execution drops the observing operator; the rows are then counted
+    directly, which is cheap for an empty plan.
+    """
+    from py4j.protocol import Py4JJavaError
+    from pyspark.sql import Observation
+
+    seen = Observation(f"write_{id(df)}")
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    try:
+        return int(seen.get["rows"])
+    except (Py4JJavaError, KeyError, AssertionError):
+        return df.count()
+
+
 def bronze_rows(raw: DataFrame, ingestion_ts: str | None, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Clean rows plus ``ingestion_ts`` and ``year_month`` (62 columns for BIG_FIVE)."""
     return clean.with_partition_key(clean.clean(raw, spec), ingestion_ts)
@@ -117,10 +135,13 @@ def bronze_quality_report(spark: SparkSession, data_dir: str, min_rows: int = 50
 
 
 def write_bronze(raw: DataFrame, path: str, ingestion_ts: str) -> DataFrame:
-    """Full refresh of the Bronze table; returns the verified read-back."""
+    """Full refresh of the Bronze table; returns the verified read-back.
+
+    The written row count is observed during the write itself, so the rows
+    are not computed a second time for the check.
+    """
     df = bronze_rows(raw, ingestion_ts)
-    bronze.write_partitioned(df, path, "overwrite")
-    written = df.count()
+    written = counted_write(df, lambda d: bronze.write_partitioned(d, path, "overwrite"))
     return verify_read_back(raw.sparkSession, path, written, len(df.columns), df.schema)
 
 
@@ -217,7 +238,6 @@ def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -
     firsts = first_copy(keyed, ("content_key",), ARRIVAL, tuple(cols) + ("year_month",)).select(
         *cols, "content_key", "source_file", "year_month"
     )
-    storage.shared_root(spark)
     months = [r["year_month"] for r in keyed.select("year_month").distinct().collect()]
     if not months:
         return 0
@@ -233,11 +253,9 @@ def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -
         )
     else:
         new = firsts
-    new = new.checkpoint(eager=True)
-    n = new.count()
-    if n:
-        bronze.write_partitioned(new, path, "append")
-    return n
+    # Stored files are listed when the plan is built, so the rows appended
+    # below are never read back by the same job.
+    return counted_write(new, lambda d: bronze.write_partitioned(d, path, "append"))
 
 
 def incremental_append(raw: DataFrame, path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
