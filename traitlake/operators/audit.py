@@ -57,11 +57,15 @@ def row_text(df: DataFrame, cols: tuple[str, ...], sep: str = "|") -> Column:
     return F.concat_ws(sep, *parts)
 
 
-def content_checksum(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Order-independent checksum: the sum over rows of the first 15 hex digits of
-    the MD5 of the row text, as an integer; repeats included."""
-    value = F.conv(F.substring(F.md5(row_text(df, cols)), 1, 15), 16, 10).cast("decimal(38,0)")
-    return df.agg(
+def row_value(df: DataFrame, cols: tuple[str, ...]) -> Column:
+    """The first 15 hex digits of the MD5 of the row text, as an integer."""
+    return F.conv(F.substring(F.md5(row_text(df, cols)), 1, 15), 16, 10).cast("decimal(38,0)")
+
+
+def content_checksum(df: DataFrame, cols: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Order-independent checksum: the sum over rows of their row values; repeats included."""
+    value = row_value(df, cols)
+    return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(value), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum"),
     )

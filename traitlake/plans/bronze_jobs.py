@@ -178,7 +178,14 @@ def bronze_content_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.content_checksum(df, clean.clean_columns(BIG_FIVE))
 
 
-def _checksum_sql() -> str:
+def bronze_month_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and content checksum per test month, to locate the months where two
+    ingestions differ without comparing whole tables."""
+    df = clean.with_partition_key(clean.clean(tables.responses(spark, data_dir)))
+    return audit.content_checksum(df, clean.clean_columns(BIG_FIVE), ("year_month",))
+
+
+def _checksum_sql(by_month: bool = False) -> str:
     parts = []
     for c in clean.clean_columns(BIG_FIVE):
         if c == "country":
@@ -189,13 +196,16 @@ def _checksum_sql() -> str:
             v = f"CAST(CAST({c} AS DECIMAL(20,4)) AS VARCHAR)"
         parts.append(f"coalesce({v}, '\\N')")
     text = " || '|' || ".join(parts)
+    month = "strftime(test_date, '%Y-%m') AS year_month, " if by_month else ""
     return (
-        f"WITH {S.clean_cte()} SELECT count(*) AS rows, "
-        f"CAST(coalesce(sum(CAST(('0x' || substr(md5({text}), 1, 15)) AS HUGEINT)), 0) AS DECIMAL(38,0)) AS checksum FROM clean"
+        f"WITH {S.clean_cte()} SELECT {month}count(*) AS rows, "
+        f"CAST(coalesce(sum(CAST(('0x' || substr(md5({text}), 1, 15)) AS HUGEINT)), 0) AS DECIMAL(38,0)) AS checksum "
+        f"FROM clean{' GROUP BY 1' if by_month else ''}"
     )
 
 
 BRONZE_CONTENT_CHECKSUM_SQL = _checksum_sql()
+BRONZE_MONTH_CHECKSUMS_SQL = _checksum_sql(by_month=True)
 
 
 # -- incremental loads -----------------------------------------------------------
@@ -315,7 +325,7 @@ def overwrite_touched_months(raw: DataFrame, batch_filter, path: str, spec: Ques
     cond = F.col("year_month").isin(known) if known else F.lit(False)
     if None in months:
         cond = cond | F.col("year_month").isNull()
-    rebuilt = so_far.filter(cond).join(F.broadcast(last), so_far["year_month"].eqNullSafe(last["_m"])).drop("_m")
+    rebuilt = so_far.filter(cond).join(last, so_far["year_month"].eqNullSafe(last["_m"])).drop("_m")
     rebuilt = rebuilt.select(*clean.clean_columns(spec), "last_loaded_at", "year_month")
     bronze.write_partitioned(rebuilt, path, "overwrite", dynamic=True)
     return months

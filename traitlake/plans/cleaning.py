@@ -241,3 +241,18 @@ c AS (SELECT respondent_id, count(*) AS n_bodies FROM (SELECT DISTINCT responden
 SELECT a.respondent_id, copies, files, copies - n_rows AS exact_copies, first_loaded_at, last_loaded_at,
        n_bodies > 1 AS content_differs
 FROM a JOIN d USING (respondent_id) JOIN c USING (respondent_id)"""
+
+
+def item_speed_by_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long clean submissions took to give each answer to each item: do
+    extreme or neutral answers come faster?"""
+    raw = tables.responses(spark, data_dir)
+    rows = clean.clean(raw, BIG_FIVE, keep=BIG_FIVE.timings)
+    return profile.speed_by_answer(rows, BIG_FIVE)
+
+
+ITEM_SPEED_BY_ANSWER_SQL = f"WITH c AS (SELECT * FROM responses WHERE {S.valid()}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS item, {c} AS response, count(*) AS rows, count({c}_E) AS timed_rows, "
+    f"quantile_disc({c}_E, 0.5) AS median_ms FROM c GROUP BY {c}"
+    for c in BIG_FIVE.items
+)
