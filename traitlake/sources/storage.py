@@ -2,7 +2,9 @@
 
 Outputs go under the cluster's shared checkpoint folder (``spark.checkpoint.dir``
 or the one set on the context), in a fresh folder per run, so concurrent runs
-never touch each other's files and no machine-local folder is used.
+never touch each other's files. When the session names no checkpoint folder,
+one is registered under the session's warehouse folder, the shared location
+Spark itself uses for managed tables.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_traitlake_checkpoints")
+        root = sc.getCheckpointDir()
     return root
 
 
