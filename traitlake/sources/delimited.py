@@ -62,18 +62,15 @@ def delimited_dry_run(spark: SparkSession, path: str, schema: T.StructType, sep:
 
     Every column is referenced, so a pruned scan cannot hide malformed lines.
     """
-    # Spark refuses a raw CSV query that needs only the corrupt-record column,
-    # so the parsed rows are cached for the one aggregate and released after it.
-    df = read_delimited(spark, path, schema, sep, keep_corrupt=True).cache()
-    try:
-        row = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.lit(len(schema.fields)).alias("columns"),
-            F.count_if(F.col(CORRUPT).isNotNull()).alias("malformed_lines"),
-        ).first()
-    finally:
-        df.unpersist()
-    return spark.createDataFrame([row], "rows bigint, columns int, malformed_lines bigint")
+    df = read_delimited(spark, path, schema, sep, keep_corrupt=True)
+    # Referencing every column makes each field parse (and lets Spark run a
+    # query that needs the corrupt-record column).
+    every = F.length(F.concat_ws("", *[F.col(f.name).cast("string") for f in schema.fields])) >= 0
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.lit(len(schema.fields)).alias("columns"),
+        F.count_if(F.col(CORRUPT).isNotNull() & every).cast("bigint").alias("malformed_lines"),
+    )
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
