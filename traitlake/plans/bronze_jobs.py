@@ -223,7 +223,7 @@ def arrival_windows(raw: DataFrame, unit: str) -> list:
     return [r["w"] for r in w.collect()]
 
 
-def _window_filter(unit: str, w) -> "F.Column":
+def window_filter(unit: str, w) -> "F.Column":
     return F.date_trunc(unit, "loaded_at") == F.lit(w)
 
 
@@ -234,12 +234,13 @@ def keyed_clean(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     return c.select(*cols, *ARRIVAL, audit.content_key(cols).alias("content_key"), dates.year_month())
 
 
-def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -> int:
+def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE, months: list | None = None) -> int:
     """Append the batch's clean rows whose 60-column content is not stored yet.
 
     Within the batch the first arrival of each content is kept. Stored content
     is read only from the months the batch touches, through partition filters,
     and compared on a 256-bit content key; stored rows are never rewritten.
+    ``months`` lists the months the batch touches when the caller knows them.
     Returns the number of rows appended.
     """
     spark = batch.sparkSession
@@ -248,7 +249,8 @@ def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -
     firsts = first_copy(keyed, ("content_key",), ARRIVAL, tuple(cols) + ("year_month",)).select(
         *cols, "content_key", "source_file", "year_month"
     )
-    months = [r["year_month"] for r in keyed.select("year_month").distinct().collect()]
+    if months is None:
+        months = [r["year_month"] for r in keyed.select("year_month").distinct().collect()]
     if not months:
         return 0
     if bronze.exists(spark, path):
@@ -268,10 +270,29 @@ def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -
     return counted_write(new, lambda d: bronze.write_partitioned(d, path, "append"))
 
 
+def touched_months(raw: DataFrame, unit: str, spec: Questionnaire = BIG_FIVE) -> dict:
+    """Load window -> months its clean rows touch, for all windows in one pass.
+
+    The result has one entry per (window, month) pair, bounded by the load
+    history and the calendar, not by the rows.
+    """
+    pairs = (
+        clean.with_partition_key(clean.clean(raw, spec, keep=("loaded_at",)))
+        .select(F.date_trunc(unit, "loaded_at").alias("w"), "year_month")
+        .distinct()
+        .collect()
+    )
+    out: dict = {}
+    for r in pairs:
+        out.setdefault(r["w"], []).append(r["year_month"])
+    return out
+
+
 def incremental_append(raw: DataFrame, path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Load the raw store into Bronze window by window in arrival order; return the table."""
-    for w in arrival_windows(raw, unit):
-        append_unseen(raw.filter(_window_filter(unit, w)), path, spec)
+    months = touched_months(raw, unit, spec)
+    for w in sorted(months):
+        append_unseen(raw.filter(window_filter(unit, w)), path, spec, months[w])
     return bronze.read_partitioned(raw.sparkSession, path)
 
 
@@ -333,7 +354,7 @@ def overwrite_touched_months(raw: DataFrame, batch_filter, path: str, spec: Ques
 
 def month_overwrite(raw: DataFrame, path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
     for w in arrival_windows(raw, unit):
-        overwrite_touched_months(raw, _window_filter(unit, w), path, spec)
+        overwrite_touched_months(raw, window_filter(unit, w), path, spec)
     return bronze.read_partitioned(raw.sparkSession, path)
 
 

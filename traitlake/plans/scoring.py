@@ -24,7 +24,7 @@ def silver(spark: SparkSession, data_dir: str, spec: Questionnaire = BIG_FIVE) -
 
 def write_silver(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store Silver as Parquet, one folder per test month; return the stored table."""
-    df.write.mode(mode).partitionBy("year_month").parquet(path)
+    df.hint("rebalance", "year_month").write.mode(mode).partitionBy("year_month").parquet(path)
     return read_silver(df.sparkSession, path, df.columns)
 
 

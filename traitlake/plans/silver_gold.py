@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlake.operators import scores, summaries
-from traitlake.plans.bronze_jobs import _window_filter, arrival_windows
+from traitlake.plans.bronze_jobs import window_filter, arrival_windows
 from traitlake.plans.scoring import TRAIT_SCORES_SQL
 from traitlake.sources import bronze, storage, tables
 from traitlake.spec import BIG_FIVE, Questionnaire
@@ -27,7 +27,7 @@ def merge_new_respondents(batch: DataFrame, silver_path: str, spec: Questionnair
         scored = scored.join(known, "respondent_id", "left_anti")
     storage.shared_root(spark)
     new = scored.checkpoint(eager=True)
-    new.write.mode("append").partitionBy("year_month").parquet(silver_path)
+    new.hint("rebalance", "year_month").write.mode("append").partitionBy("year_month").parquet(silver_path)
 
 
 def read_silver(spark: SparkSession, silver_path: str, spec: Questionnaire = BIG_FIVE) -> DataFrame:
@@ -36,7 +36,7 @@ def read_silver(spark: SparkSession, silver_path: str, spec: Questionnaire = BIG
 
 def upsert_by_window(raw: DataFrame, silver_path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
     for w in arrival_windows(raw, unit):
-        merge_new_respondents(raw.filter(_window_filter(unit, w)), silver_path, spec)
+        merge_new_respondents(raw.filter(window_filter(unit, w)), silver_path, spec)
     return read_silver(raw.sparkSession, silver_path, spec)
 
 
@@ -73,5 +73,5 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = tables.questionnaire(spark, data_dir)
     base = storage.run_folder(spark, "gold_refresh")
     silver = scores.trait_scores(tables.responses(spark, data_dir), spec)
-    silver.write.mode("overwrite").partitionBy("year_month").parquet(f"{base}/silver")
+    silver.hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month").parquet(f"{base}/silver")
     return refresh_gold(read_silver(spark, f"{base}/silver", spec), f"{base}/gold", 30, spec)
