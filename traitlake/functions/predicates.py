@@ -1,15 +1,22 @@
 """The validity rules of a raw submission, as Boolean column expressions.
 
-Each rule is a plain conjunction of comparisons so that Catalyst can push it
-into Parquet and JDBC scans. ``*_ok`` expressions are three-valued like SQL:
-NULL input gives NULL, which a ``filter`` drops. ``*_bad`` flags fold NULL to
-"fails" and never return NULL, for reports.
+The answer rule has two equivalent forms. The compact form (smallest answer
+>= low bound, largest <= high bound, and a non-NULL sum, so one NULL fails and
+NaN fails as the largest value) keeps planning cheap: fifty pairs of bounds
+make Catalyst's constraint inference cost far more than the scan of a small
+table. The pushable form is one comparison pair per answer; use it over a
+database source, where the bounds then run inside the database. Parquet
+row-group statistics almost never exclude a group on answer bounds, so the
+compact form loses nothing there.
+
+``*_ok`` expressions are three-valued like SQL: NULL input gives NULL, which a
+``filter`` drops. ``rule_flags`` fold NULL to "fails" and never return NULL.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +27,16 @@ MIN_TEST_SECONDS = 60.0
 MAX_TEST_SECONDS = 3600.0
 
 
-def items_ok(spec: Questionnaire = BIG_FIVE) -> Column:
+def items_ok(spec: Questionnaire = BIG_FIVE, pushable: bool = False) -> Column:
     """All answers within the scale, bounds inclusive; a NULL, 0 or NaN answer fails."""
-    return reduce(and_, [F.col(c).between(spec.scale_min, spec.scale_max) for c in spec.items])
+    if pushable:
+        return reduce(and_, [F.col(c).between(spec.scale_min, spec.scale_max) for c in spec.items])
+    cols = [F.col(c) for c in spec.items]
+    return (
+        (F.least(*cols) >= F.lit(spec.scale_min))
+        & (F.greatest(*cols) <= F.lit(spec.scale_max))
+        & reduce(add, cols).isNotNull()
+    )
 
 
 def duration_ok(lo: float = MIN_TEST_SECONDS, hi: float = MAX_TEST_SECONDS, col: str = "testelapse") -> Column:
@@ -45,9 +59,9 @@ def others_ok(spec: Questionnaire = BIG_FIVE) -> Column:
     return items_ok(spec) & duration_ok() & country_ok()
 
 
-def valid(spec: Questionnaire = BIG_FIVE) -> Column:
+def valid(spec: Questionnaire = BIG_FIVE, pushable: bool = False) -> Column:
     """The cleaning rule: all four checks pass."""
-    return items_ok(spec) & duration_ok() & country_ok() & single_ip_ok()
+    return items_ok(spec, pushable) & duration_ok() & country_ok() & single_ip_ok()
 
 
 def fails(rule: Column) -> Column:

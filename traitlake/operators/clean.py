@@ -1,8 +1,8 @@
 """The cleaning view: keep valid submissions and project the clean columns.
 
 ``clean`` is one ``Filter`` and one ``Project`` over any raw source, so no
-shuffle is added and the answer and duration bounds reach the scan as pushed
-filters.
+shuffle is added; the duration, country and address rules reach the scan as
+pushed filters, and with ``pushable=True`` the answer bounds do too.
 """
 
 from __future__ import annotations
@@ -35,13 +35,16 @@ def clean_projection(spec: Questionnaire = BIG_FIVE) -> list[Column]:
     )
 
 
-def clean(raw: DataFrame, spec: Questionnaire = BIG_FIVE, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean(
+    raw: DataFrame, spec: Questionnaire = BIG_FIVE, keep: tuple[str, ...] = (), pushable: bool = False
+) -> DataFrame:
     """Valid rows only, projected to the clean columns.
 
     ``keep`` passes extra columns through in front, e.g. ``respondent_id``.
-    Repeated rows stay: there is no key to deduplicate on.
+    Repeated rows stay: there is no key to deduplicate on. ``pushable`` writes
+    the answer rule as per-answer bounds, for sources that evaluate them.
     """
-    return raw.filter(predicates.valid(spec)).select(*[F.col(k) for k in keep], *clean_projection(spec))
+    return raw.filter(predicates.valid(spec, pushable)).select(*[F.col(k) for k in keep], *clean_projection(spec))
 
 
 def with_rule_flags(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
