@@ -1,10 +1,9 @@
 """The validity rules of a raw submission, as Boolean column expressions.
 
-The answer rule has two equivalent forms. The compact form (smallest answer
->= low bound, largest <= high bound, and a non-NULL sum, so one NULL fails and
-NaN fails as the largest value) keeps planning cheap: fifty pairs of bounds
-make Catalyst's constraint inference cost far more than the scan of a small
-table. The pushable form is one comparison pair per answer; use it over a
+The answer rule has two equivalent forms. The compact form, one ``forall``
+over the answers (NULL if an answer is NULL and none is out of range, so a
+filter drops it), keeps planning cheap: fifty pairs of bounds make Catalyst's
+constraint inference cost far more than the scan of a small table. The pushable form is one comparison pair per answer; use it over a
 database source, where the bounds then run inside the database. Parquet
 row-group statistics almost never exclude a group on answer bounds, so the
 compact form loses nothing there.
@@ -16,7 +15,7 @@ compact form loses nothing there.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,12 +30,8 @@ def items_ok(spec: Questionnaire = BIG_FIVE, pushable: bool = False) -> Column:
     """All answers within the scale, bounds inclusive; a NULL, 0 or NaN answer fails."""
     if pushable:
         return reduce(and_, [F.col(c).between(spec.scale_min, spec.scale_max) for c in spec.items])
-    cols = [F.col(c) for c in spec.items]
-    return (
-        (F.least(*cols) >= F.lit(spec.scale_min))
-        & (F.greatest(*cols) <= F.lit(spec.scale_max))
-        & reduce(add, cols).isNotNull()
-    )
+    answers = F.array(*[F.col(c) for c in spec.items])
+    return F.forall(answers, lambda x: x.between(spec.scale_min, spec.scale_max))
 
 
 def duration_ok(lo: float = MIN_TEST_SECONDS, hi: float = MAX_TEST_SECONDS, col: str = "testelapse") -> Column:
