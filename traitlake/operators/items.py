@@ -84,7 +84,7 @@ def correlation_matrix(keyed: DataFrame, spec: Questionnaire = BIG_FIVE):
     from pyspark.ml.stat import Correlation
 
     cols = list(spec.items)
-    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(keyed.select(*cols))
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="keep").transform(keyed.select(*cols))
     try:
         m = Correlation.corr(vectors.select("_v"), "_v", "pearson").first()[0].toArray()
     except Exception:
