@@ -93,14 +93,7 @@ def test_clean_adds_no_shuffle_and_pushes_bounds(spark, small_dir):
     df = clean.clean(tables.responses(spark, small_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(testelapse,60.0)" in plan and "EqualTo(IPC,1)" in plan
+    assert "LessThanOrEqual(OPN10,5.0)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    pushed = clean.clean(tables.responses(spark, small_dir), pushable=True)
-    assert "LessThanOrEqual(OPN10,5.0)" in pushed._jdf.queryExecution().executedPlan().toString()
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-
-
-@pytest.mark.parametrize("change", KEEP + DROP, ids=str)
-def test_both_answer_rule_forms_agree(spark, change):
-    df = frame(spark, [valid_row(**change)])
-    assert clean.clean(df).count() == clean.clean(df, pushable=True).count()

@@ -1,12 +1,10 @@
 """The validity rules of a raw submission, as Boolean column expressions.
 
-The answer rule has two equivalent forms. The compact form, one ``forall``
-over the answers (NULL if an answer is NULL and none is out of range, so a
-filter drops it), keeps planning cheap: fifty pairs of bounds make Catalyst's
-constraint inference cost far more than the scan of a small table. The pushable form is one comparison pair per answer; use it over a
-database source, where the bounds then run inside the database. Parquet
-row-group statistics almost never exclude a group on answer bounds, so the
-compact form loses nothing there.
+Each rule is a plain conjunction of comparisons: it compiles into the
+generated code of the scan's stage and reaches Parquet and JDBC scans as
+pushed filters. (A single ``forall`` over an answer array would plan faster
+but is evaluated without generated code for every row, which costs more than
+planning once the input is large.)
 
 ``*_ok`` expressions are three-valued like SQL: NULL input gives NULL, which a
 ``filter`` drops. ``rule_flags`` fold NULL to "fails" and never return NULL.
@@ -26,12 +24,9 @@ MIN_TEST_SECONDS = 60.0
 MAX_TEST_SECONDS = 3600.0
 
 
-def items_ok(spec: Questionnaire = BIG_FIVE, pushable: bool = False) -> Column:
+def items_ok(spec: Questionnaire = BIG_FIVE) -> Column:
     """All answers within the scale, bounds inclusive; a NULL, 0 or NaN answer fails."""
-    if pushable:
-        return reduce(and_, [F.col(c).between(spec.scale_min, spec.scale_max) for c in spec.items])
-    answers = F.array(*[F.col(c) for c in spec.items])
-    return F.forall(answers, lambda x: x.between(spec.scale_min, spec.scale_max))
+    return reduce(and_, [F.col(c).between(spec.scale_min, spec.scale_max) for c in spec.items])
 
 
 def duration_ok(lo: float = MIN_TEST_SECONDS, hi: float = MAX_TEST_SECONDS, col: str = "testelapse") -> Column:
@@ -54,9 +49,9 @@ def others_ok(spec: Questionnaire = BIG_FIVE) -> Column:
     return items_ok(spec) & duration_ok() & country_ok()
 
 
-def valid(spec: Questionnaire = BIG_FIVE, pushable: bool = False) -> Column:
+def valid(spec: Questionnaire = BIG_FIVE) -> Column:
     """The cleaning rule: all four checks pass."""
-    return items_ok(spec, pushable) & duration_ok() & country_ok() & single_ip_ok()
+    return items_ok(spec) & duration_ok() & country_ok() & single_ip_ok()
 
 
 def fails(rule: Column) -> Column:
