@@ -1,4 +1,4 @@
-"""SQL fragments for the reference queries, generated from the questionnaire spec."""
+"""SQL fragments for the DuckDB check queries, generated from the questionnaire spec."""
 
 from __future__ import annotations
 
