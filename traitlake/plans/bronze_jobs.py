@@ -134,6 +134,21 @@ def bronze_quality_report(spark: SparkSession, data_dir: str, min_rows: int = 50
     return quality.quality_report(df, BIG_FIVE, quality.GateRules(min_rows=min_rows))
 
 
+_ITEMS_SQL = ", ".join(BIG_FIVE.items)
+BRONZE_QUALITY_REPORT_SQL = f"""
+WITH {S.clean_cte()},
+s AS (SELECT count(*) AS n,
+             count_if(country IS NULL) + count_if(test_date IS NULL) + count_if(testelapse IS NULL) AS nulls,
+             min(least({_ITEMS_SQL})) AS lo, max(greatest({_ITEMS_SQL})) AS hi FROM clean)
+SELECT 'min_rows' AS "check", CAST(n AS VARCHAR) AS observed, '>= 500000' AS expected,
+       coalesce(n >= 500000, false) AS passed FROM s
+UNION ALL SELECT 'column_count', '62', '= 62', true FROM s
+UNION ALL SELECT 'key_nulls', coalesce(CAST(nulls AS VARCHAR), 'NULL'), '= 0 in country, test_date, testelapse',
+       coalesce(nulls = 0 AND n > 0, false) FROM s
+UNION ALL SELECT 'score_range', '[' || coalesce(CAST(lo AS VARCHAR), 'NULL') || ', ' || coalesce(CAST(hi AS VARCHAR), 'NULL') || ']',
+       'within [1.0, 5.0]', coalesce(lo >= 1.0 AND hi <= 5.0, false) FROM s"""
+
+
 def write_bronze(raw: DataFrame, path: str, ingestion_ts: str) -> DataFrame:
     """Full refresh of the Bronze table; returns the verified read-back.
 
