@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import frame, valid_row
 from traitlake.operators import clean

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.rows import ITEMS, frame, valid_row
 from traitlake.functions import scoring
-from traitlake.operators import clean, scores
+from traitlake.operators import scores
 from traitlake.spec import BIG_FIVE
 
 answers = st.lists(st.sampled_from([1.0, 2.0, 2.5, 3.0, 4.0, 5.0]), min_size=50, max_size=50)

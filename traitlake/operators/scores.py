@@ -69,8 +69,3 @@ def score_rows(valid_rows: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFra
 def keyed_rows(raw: DataFrame, spec: Questionnaire = BIG_FIVE, extra: list[Column] | None = None) -> DataFrame:
     """Base rows with the 50 keyed answers under the item names."""
     return base_rows(raw, scoring.keyed_answers(spec) + (extra or []), spec)
-
-
-def reverse_twice_identity(df: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    """Keying applied to keyed answers gives the stored answers back."""
-    return df.select(*[c for c in df.columns if c not in spec.items], *scoring.keyed_answers(spec))

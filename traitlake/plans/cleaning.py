@@ -4,7 +4,6 @@ quarantine, and profiles of raw and clean submissions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traitlake.functions import dates
 from traitlake.operators import audit, clean, profile
