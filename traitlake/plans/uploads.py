@@ -106,3 +106,72 @@ WITH {_LINES_CTE}, z AS (SELECT unnest(names) AS n, unnest(fields) AS v FROM b W
 SELECT n AS column_name, v AS token, count(*) AS fields FROM z
 WHERE v IN ('', 'NULL', 'NA', 'nan') AND list_contains({_expected_list()}, n)
 GROUP BY n, v"""
+
+
+def _typed_sql() -> str:
+    """DuckDB text of the header-bound parse: one row per data line, typed."""
+    from traitlake.spec import RAW_META_COLUMNS, raw_columns
+
+    cols = raw_columns(BIG_FIVE)
+
+    def bound(c):
+        pos = f"coalesce(list_position(names, '{c}'), 0)"
+        return f"CASE WHEN {pos} > 0 THEN fields[{pos}] END AS \"{c}\""
+
+    def unq(c):
+        return (
+            f"CASE WHEN length(\"{c}\") >= 2 AND prefix(\"{c}\", '\"') AND suffix(\"{c}\", '\"') "
+            f"THEN substr(\"{c}\", 2, length(\"{c}\") - 2) ELSE \"{c}\" END AS \"{c}\""
+        )
+
+    def tok(c):
+        toks = "'', 'NULL', 'nan'" if c == "country" else "'', 'NULL', 'nan', 'NA'"
+        return f"CASE WHEN \"{c}\" IN ({toks}) THEN NULL ELSE \"{c}\" END AS \"{c}\""
+
+    def num(c):
+        return f"TRY_CAST(\"{c}\" AS DOUBLE)"
+
+    meta = []
+    for c in RAW_META_COLUMNS:
+        if c == "dateload":
+            meta.append(
+                "CASE WHEN regexp_full_match(dateload, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+                "THEN TRY_CAST(dateload AS TIMESTAMP) END AS dateload"
+            )
+        elif c == "IPC":
+            meta.append(
+                f"CASE WHEN {num(c)} = floor({num(c)}) AND abs({num(c)}) < 9.0e18 THEN CAST({num(c)} AS BIGINT) END AS IPC"
+            )
+        elif c == "country":
+            meta.append("country")
+        else:
+            meta.append(f"{num(c)} AS {c}")
+    return (
+        f"WITH {_LINES_CTE}, "
+        f"v AS (SELECT file_name, line_no, {', '.join(bound(c) for c in cols)} FROM b WHERE kind = 'data'), "
+        f"u AS (SELECT file_name, line_no, {', '.join(unq(c) for c in cols)} FROM v), "
+        f"t AS (SELECT file_name, line_no, {', '.join(tok(c) for c in cols)} FROM u) "
+        f"SELECT file_name, line_no, [{', '.join(num(c) for c in BIG_FIVE.items)}] AS answers, "
+        f"[{', '.join(num(c) for c in BIG_FIVE.timings)}] AS timings, {', '.join(meta)} FROM t"
+    )
+
+
+UPLOADED_ROWS_SQL = _typed_sql()
+
+
+def _clean_uploaded_sql() -> str:
+    idx = {c: i + 1 for i, c in enumerate(BIG_FIVE.items)}
+    valid = " AND ".join(f"answers[{i}] BETWEEN 1 AND 5" for i in idx.values())
+    ms = ", ".join(
+        "CAST(" + " + ".join(f"coalesce(timings[{idx[i]}], 0)" for i in t.items) + f" AS DOUBLE) AS {t.key}_response_ms"
+        for t in BIG_FIVE.traits
+    )
+    return (
+        f"WITH p AS ({UPLOADED_ROWS_SQL}) SELECT file_name, line_no, answers, testelapse, country, "
+        f"lat_appx_lots_of_err AS lat, long_appx_lots_of_err AS lon, CAST(dateload AS DATE) AS test_date, {ms} "
+        f"FROM p WHERE {valid} AND testelapse BETWEEN 60 AND 3600 AND country IS NOT NULL "
+        "AND rtrim(country) <> '' AND IPC = 1"
+    )
+
+
+UPLOAD_CLEAN_ROWS_SQL = _clean_uploaded_sql()
