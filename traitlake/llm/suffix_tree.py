@@ -1,9 +1,10 @@
-"""A probabilistic suffix tree over the letters of words, for scoring texts.
+"""A probabilistic suffix tree over words, for scoring texts.
 
-The next letter is predicted from the longest known context before it. A
-context of the training texts is kept only if it is frequent enough and its
-next letters differ from those after its own suffix, so contexts are as long as
-they are informative. Each distribution is smoothed by its suffix's.
+The next word is predicted from the longest known context before it. A context
+of the training texts is kept only if it is frequent and predicts the words
+after it better than its own suffix does, so contexts are as long as they are
+informative. Each context's distribution is smoothed by its suffix's, and the
+root's sets some probability aside for words never seen.
 """
 
 from __future__ import annotations
@@ -11,28 +12,37 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
+from itertools import repeat
+from math import log, log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlake.llm.shared import save
 
+#: Symbols of the tree: words outside its vocabulary, a text's end, and then the vocabulary by falling frequency.
+RARE, END, FIRST_WORD = 0, 1, 2
+
+
 @dataclass(frozen=True)
 class Shape:
-    """What the tree keeps.
+    """What the tree keeps, as shares of all training tokens, so that its size is bounded for a corpus of any size.
 
-    A context makes up at least ``least_share`` of all letters, so there are
-    at most ``depth / least_share`` contexts however large the corpus is.
+    ``word_share``: words with less are not in the vocabulary and share one
+    symbol. ``context_share``: contexts with less are not tested.
+    ``next_share``: pairs of context and next word with less count as rest.
+    ``smoothing`` is the weight of the suffix in a context's distribution, and
+    ``set_aside`` is taken off every word's count in favour of unseen words.
     """
 
-    depth: int = 6
-    least_share: float = 1e-5
-    divergence: float = 1e-7
-    smoothing: float = 2.0
+    depth: int = 2
+    word_share: float = 1e-5
+    context_share: float = 1e-3
+    next_share: float = 1e-6
+    smoothing: float = 100.0
+    set_aside: float = 0.75
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -40,172 +50,199 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def count_words(documents: DataFrame, train: str, text: str = "text") -> DataFrame:
-    """(word, count): every word of the texts with its occurrences in those where column ``train`` is true."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """(word, count): every word of ``text`` with its occurrences in the texts where ``train`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[bytes, int] = Counter()
-            unseen: set[bytes] = set()
-            for learn, body in zip(batch["train"].to_pylist(), batch["text"].to_pylist()):
-                seen.update(words_of(body)) if learn else unseen.update(words_of(body))
-            words = [*seen, *(unseen - seen.keys())]
+            seen: Counter[bytes] = Counter()
+            others: set[bytes] = set()
+            for train, text in zip(batch["train"].to_pylist(), batch["text"].to_pylist()):
+                (seen if train else others).update(words_of(text))
+            words = [*seen, *(others - seen.keys())]
             counts = np.zeros(len(words), np.int64)
             counts[: len(seen)] = np.fromiter(seen.values(), np.int64, len(seen))
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts)], names=["word", "count"])
 
-    rows = documents.select(F.col(train).alias("train"), F.col(text).alias("text"))
-    return rows.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return documents.select("train", "text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _letters_in_context(words: DataFrame, depth: int) -> DataFrame:
-    """(size, context, letter, count): the letters after each context of up to ``depth`` letters.
+def _contexts(symbols: np.ndarray, depth: int, first_other: int, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: where a context of frequent words (symbols below ``first_other``) precedes, and its number.
 
-    Letters are the bytes of UTF-8; a space, which no word contains, stands
-    before and after each word.
+    A context is a number with its words as digits, the nearest word last, so
+    a suffix is the remainder of a division.
     """
+    ok, number = symbols >= 0, np.zeros(len(symbols), np.int64)
+    for length in range(1, depth + 1):
+        before = np.concatenate([np.full(length, -1), symbols[:-length]])[: len(symbols)]
+        ok = ok & (before >= FIRST_WORD) & (before < first_other)
+        number = number + before * size ** (length - 1)
+        yield length, ok, number
+
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_contexts(documents: DataFrame, vocabulary: dict[bytes, int], first_other: int, depth: int) -> DataFrame:
+    """(length, context, next, count) over the texts where ``train`` is true."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    size = len(vocabulary) + FIRST_WORD
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[bytes, int], int] = defaultdict(int)
-            for word, count in zip(batch["word"].to_pylist(), batch["count"].to_pylist()):
-                spelled = b" " + word + b" "
-                for i in range(1, len(spelled)):
-                    seen[spelled[max(0, i - depth) : i], spelled[i]] += count
-            contexts, letters = zip(*seen) if seen else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(contexts, pa.binary()), pa.array(letters, pa.int32()), pa.array(list(seen.values()), pa.int64())],
-                names=["context", "letter", "count"],
-            )
+            symbols: list[int] = []
+            for text in batch["text"].to_pylist():
+                symbols.extend(map(shared.value.get, words_of(text), repeat(RARE)))
+                symbols += [END, -1]
+            for length, ok, number in _contexts(np.array(symbols, np.int64), depth, first_other, size):
+                pairs, counts = np.unique(number[ok] * size + np.array(symbols, np.int64)[ok], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(pairs), length)), pa.array(pairs // size), pa.array(pairs % size), pa.array(counts)],
+                    names=["length", "context", "next", "count"],
+                )
 
-    longest = words.where("count > 0").mapInArrow(cut, "context binary, letter int, count long").groupBy("context", "letter").agg(F.sum("count").alias("count"))
-    # Every shorter context is a suffix of these.
-    sizes = F.explode(F.sequence(F.lit(0), F.length("context"))).alias("size")
-    shorter = longest.select("letter", "count", "context", sizes)
-    suffix = F.expr("substring(context, length(context) - size + 1, size)")
-    return shorter.groupBy("size", suffix.alias("context"), "letter").agg(F.sum("count").alias("count"))
-
-
-def grow_tree(words: DataFrame, shape: Shape = Shape()) -> Tree:
-    """Learn the tree from word counts."""
-    letters = save(_letters_in_context(words, shape.depth), "letters_in_context")
-    total = letters.where("size = 0").agg(F.sum("count")).first()[0] or 0
-    sums = letters.groupBy("context").agg(F.sum("count").alias("whole")).where(F.col("whole") >= shape.least_share * total)
-    frequent = save(letters.join(sums, "context"), "frequent_contexts")
-    share = F.col("count") / F.col("whole")
-    suffixes = frequent.select(F.col("context").alias("suffix"), "letter", share.alias("suffix_share"))
-    suffix = F.expr("substring(context, 2)")
-    gain = F.sum(F.col("count") / total * F.log(share / F.col("suffix_share")))
-    telling = (
-        frequent.where("size > 0").withColumn("suffix", suffix).join(suffixes, ["suffix", "letter"])
-        .groupBy("context").agg(gain.alias("gain")).where(F.col("gain") >= shape.divergence).select("context")
-    ) if total else frequent.select("context")
-    kept = frequent.where("size = 0").unionByName(frequent.join(telling, "context", "left_semi"))
-    return Tree.of([(bytes(r.context), r.letter, r["count"]) for r in kept.toLocalIterator()], shape)
+    rows = documents.where("train").select("text").mapInArrow(count, "length long, context long, next long, count long")
+    return rows.groupBy("length", "context", "next").agg(F.sum("count").alias("count"))
 
 
 class Tree:
-    """Shares of the next letters by context; its size is bounded by its shape."""
-
-    def __init__(self, shape: Shape):
-        self.depth = shape.depth
-        #: By context: the shares of the letters seen after it, and what is left for its suffix to divide.
-        self.states: dict[bytes, tuple[dict[int, float], float]] = {}
-
-    @classmethod
-    def of(cls, rows: list[tuple[bytes, int, int]], shape: Shape) -> Tree:
-        tree = cls(shape)
-        counts: dict[bytes, dict[int, int]] = defaultdict(dict)
-        for context, letter, count in rows:
-            counts[context][letter] = count
-        for context in sorted(counts, key=len):
-            whole = sum(counts[context].values()) + shape.smoothing
-            tree.states[context] = (
-                {x: (n + shape.smoothing * tree.share(x, context[1:] if context else None)) / whole for x, n in counts[context].items()},
-                shape.smoothing / whole,
+    """Kept contexts, as sorted numbers for vectorised search."""
+
+    def __init__(self, root: np.ndarray, first_other: int, shape: Shape):
+        self.size, self.first_other, self.shape = len(root), first_other, shape
+        self.levels: dict[int, tuple[np.ndarray, ...]] = {}
+        self._root = root
+        self._shares: dict[tuple[int, int], tuple[dict[int, float], float]] = {}
+
+    def share(self, length: int, context: int, symbol: int) -> float:
+        """The symbol's probability after the longest kept suffix of a context."""
+        rest = 1.0
+        while length:
+            known, factor = self._shares.get((length, context), ({}, 1.0))
+            if symbol in known:
+                return rest * known[symbol]
+            rest *= factor
+            length -= 1
+            context %= self.size**length
+        return rest * self._root[symbol]
+
+    def grow(self, length: int, wholes: dict[int, int], nexts: dict[int, dict[int, int]]) -> None:
+        """Keep the contexts of one length that predict left-out occurrences better than their suffixes."""
+        weight = self.shape.smoothing
+        kept = []
+        for context, whole in sorted(wholes.items()):
+            counts = nexts.get(context, {})
+            before = {x: self.share(length - 1, context % self.size ** (length - 1), x) for x in counts}
+            shares = {x: (n + weight * before[x]) / (whole + weight) for x, n in counts.items()}
+            rest = max(1 - sum(shares.values()), 1e-12) / max(1 - sum(before.values()), 1e-12)
+            gain = (whole - sum(counts.values())) * log(rest) + sum(
+                n * log((n - 1 + weight * before[x]) / (whole - 1 + weight) / before[x]) for x, n in counts.items()
             )
-        return tree
-
-    def share(self, letter: int, context: bytes | None) -> float:
-        """The letter's probability after the longest known suffix of ``context``; None is before any suffix."""
-        left = 1.0
-        while context is not None:
-            state = self.states.get(context)
-            if state:
-                if letter in state[0]:
-                    return left * state[0][letter]
-                left *= state[1]
-            context = context[1:] if context else None
-        return left / 256
-
-    def score(self, word: bytes) -> float:
-        """The word's log10 probability, its end included."""
-        spelled = b" " + word + b" "
-        return sum(log10(self.share(spelled[i], spelled[max(0, i - self.depth) : i])) for i in range(1, len(spelled)))
-
-
-def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str = "text", shape: Shape = Shape(), common: float = 1e-6) -> DataFrame:
+            if gain > 0:
+                self._shares[length, context] = shares, rest
+                kept.append((context, log10(rest), [(context * self.size + x, log10(p)) for x, p in sorted(shares.items())]))
+        pairs = [pair for *_, row in kept for pair in row]
+        # A pair's part in a score is relative to the root's share, which every word has already.
+        self.levels[length] = (
+            np.array([k[0] for k in kept], np.int64), np.array([k[1] for k in kept]),
+            np.array([p[0] for p in pairs], np.int64), np.array([p[1] - log10(self._root[p[0] % self.size]) for p in pairs]),
+        )
+
+    def gain(self, symbols: np.ndarray) -> float:
+        """What contexts add to the log10 probability that the root gives to a text's symbols."""
+        total, open_ = 0.0, np.ones(len(symbols), bool)
+        for length, ok, number in reversed(list(_contexts(symbols, self.shape.depth, self.first_other, self.size))):
+            contexts, rests, pairs, ratios = self.levels[length]
+            at = np.flatnonzero(ok & open_)
+            if not len(contexts) or not len(at):
+                continue
+            place = np.minimum(np.searchsorted(contexts, number[at]), len(contexts) - 1)
+            at, place = at[contexts[place] == number[at]], place[contexts[place] == number[at]]
+            pair = number[at] * self.size + symbols[at]
+            found = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+            known = pairs[found] == pair if len(pairs) else np.zeros(len(at), bool)
+            total += ratios[found[known]].sum() + rests[place[~known]].sum()
+            open_[at[known]] = False
+        return float(total)
+
+
+def grow_tree(documents: DataFrame, vocabulary: dict[bytes, int], root: np.ndarray, first_other: int, tokens: int, shape: Shape) -> Tree:
+    """Learn contexts from the texts where ``train`` is true. At most 1 / share rows of a length reach the driver."""
+    tree = Tree(root, first_other, shape)
+    pairs = save(count_contexts(documents, vocabulary, first_other, shape.depth), "context_counts")
+    for length in range(1, shape.depth + 1):
+        level = pairs.where(F.col("length") == length)
+        sums = level.groupBy("context").agg(F.sum("count").alias("whole")).where(F.col("whole") >= max(2, shape.context_share * tokens))
+        wholes = {r.context: r.whole for r in sums.toLocalIterator()}
+        nexts: dict[int, dict[int, int]] = defaultdict(dict)
+        for r in level.where(F.col("count") >= max(2, shape.next_share * tokens)).toLocalIterator():
+            if r.context in wholes:
+                nexts[r.context][r.next] = r["count"]
+        tree.grow(length, wholes, nexts)
+    return tree
+
+
+def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str = "text", shape: Shape = Shape()) -> DataFrame:
     """One row per document: key, n_tokens, n_known, train_tokens, base_score and score.
 
-    Tokens are a text's words and its end. The tree and the counts are learned
-    from the documents where column ``train`` is true. ``base_score`` takes
-    tokens one by one with 0.1 added to each count, ``score`` is the tree's
-    log10 probability of the text. An empty or NULL text is its end alone.
+    Tokens are a text's words and its end; those that no training text has are
+    one unknown token. Tree and counts are learned from the documents where
+    column ``train`` is true. ``base_score`` takes tokens one by one with 0.1
+    added to each count, ``score`` is the tree's log10 probability of the text.
+    An empty or NULL text is its end alone; repeated rows stay repeated.
 
-    Words that make up at least ``common`` of all tokens (1 / ``common`` of
-    them at most) are looked up where the text is; the others are joined by
-    word, and none of them is frequent enough to crowd a task.
+    Words of the tree's vocabulary are looked up where the text is; the others
+    are joined by word, and none of them is frequent enough to crowd a task.
     """
-    ends = documents.where(train).count()
-    counts = save(count_words(documents, train, text), "word_counts")
-    sums = counts.agg(F.sum("count").alias("words"), F.count_if(F.col("count") > 0).alias("kinds")).first()
-    tokens = (sums.words or 0) + ends
-    kinds = (sums.kinds or 0) + (ends > 0)
-    tree = grow_tree(counts, shape)
-    base = lambda count: F.log10((count + 0.1) / (tokens + 0.1 * (kinds + 1)))
-
-    @F.pandas_udf("double")
-    def tree_score(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: tree.score(bytes(w))).astype("float64")
-
-    # Where a text may go on or end, it ends once for every text and goes on once for every word.
-    go_on = log10((tokens - ends + 1) / (tokens + 2))
-    stop = log10((ends + 1) / (tokens + 2))
-    scored = save(
-        counts.select("word", "count", base(F.col("count")).alias("base"), (tree_score("word") + go_on).alias("score")), "word_scores"
-    )
-    frequent = documents.sparkSession.sparkContext.broadcast({
-        bytes(r.word): (r.base, r.score) for r in scored.where((F.col("count") >= common * tokens) & (F.length("word") <= 64) & (F.col("count") > 0)).toLocalIterator()
-    })
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
+    kind = rows.schema["key"].dataType.simpleString()
+    ends = rows.where("train").count()
+    counts = save(count_words(rows), "word_counts")
+    sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("words"), F.count_if(F.col("count") > 0).alias("kinds")).first()
+    tokens, kinds = sums.words + ends, sums.kinds + (ends > 0)
+
+    base = lambda count: np.log10((count + 0.1) / (tokens + 0.1 * (kinds + 1)))
+    unseen = (shape.set_aside * kinds + 1) / (tokens + 1)
+    root_share = lambda count: np.where(count > 0, (count - shape.set_aside) / (tokens + 1), unseen)
+
+    common = counts.where((F.col("count") >= max(1, shape.word_share * tokens)) & (F.length("word") <= 64))
+    frequent = sorted(((-r["count"], bytes(r.word)) for r in common.toLocalIterator()))
+    vocabulary = {word: i for i, (_, word) in enumerate(frequent, FIRST_WORD)}
+    known = np.array([0, ends, *(-n for n, _ in frequent)])
+    shares = root_share(known)
+    shares[RARE] = max(1e-12, 1 - shares[END:].sum())
+    first_other = FIRST_WORD + sum(-n >= shape.context_share * tokens for n, _ in frequent)
+    tree = grow_tree(rows, vocabulary, shares, first_other, tokens, shape)
+
+    bases, roots = base(known), np.log10(root_share(known))
+    bases[RARE] = roots[RARE] = 0.0
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            scored = []
             for body in batch["text"].to_pylist():
                 words = words_of(body)
-                found = [x for x in map(frequent.value.get, words) if x]
-                rest = [w for w in words if w not in frequent.value] if len(found) < len(words) else []
-                rows.append((len(words) + 1, len(found), sum(x[0] for x in found), sum(x[1] for x in found), rest))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+                symbols = np.fromiter((*map(shared.value.get, words, repeat(RARE)), END), np.int64, len(words) + 1)
+                rare = [words[i] for i in np.flatnonzero(symbols == RARE)]
+                n_known = len(symbols) - len(rare) - (ends == 0)
+                scored.append((len(symbols), n_known, bases[symbols].sum(), roots[symbols].sum() + tree.gain(symbols), rare))
+            columns = list(zip(*scored)) or [()] * 5
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], *[pa.array(c, k) for c, k in zip(columns, kinds)]], names=["key", "n_tokens", "n_known", "base", "score", "rare"]
+                [batch["key"], *map(pa.array, columns, types)], names=["key", "n_tokens", "n_known", "base_score", "score", "rare"]
             )
 
-    chosen = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = chosen.schema["key"].dataType.simpleString()
     texts = save(
-        chosen.mapInArrow(look_up, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<binary>")
-        .withColumn("row", F.monotonically_increasing_id()), "text_scores",
-    )
-    rare = (
-        texts.select("row", F.explode("rare").alias("word")).join(scored, "word")
-        .select("row", F.lit(None).cast(kind).alias("key"), F.lit(0).cast("long").alias("n_tokens"), (F.col("count") > 0).cast("long").alias("n_known"), "base", "score")
-    )
-    whole = texts.select("row", "key", "n_tokens", "n_known", "base", "score").unionByName(rare).groupBy("row").agg(
-        F.max("key").alias(key), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]
+        rows.select("key", "text")
+        .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "text_scores",
     )
-    return whole.select(
-        key, "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + base(F.lit(ends))).alias("base_score"), (F.col("score") + stop).alias("score"),
+    count = F.col("count")
+    rare = texts.select("row", F.explode("rare").alias("word")).join(counts, "word").select(
+        "row", F.lit(None).cast(kind).alias("key"), F.lit(0).cast("long").alias("n_tokens"), (count > 0).cast("long").alias("n_known"),
+        F.log10((count + 0.1) / (tokens + 0.1 * (kinds + 1))).alias("base_score"),
+        F.log10(F.when(count > 0, (count - shape.set_aside) / (tokens + 1)).otherwise(float(unseen))).alias("score"),
     )
+    sums = ("n_tokens", "n_known", "base_score", "score")
+    whole = texts.drop("rare").unionByName(rare).groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in sums])
+    return whole.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
