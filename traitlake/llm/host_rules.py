@@ -55,8 +55,8 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
           i -> _runs[i] & (shiftleft(1L, _bits) - 1))) END"""))
     counts = F.struct(
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(body) - F.regexp_count(body, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
+        F.regexp_count(body, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         # Repeated runs that overlap cover each word once.
@@ -132,6 +132,6 @@ def judge(documents: DataFrame, hosts: DataFrame, host: str = "source", limits:
 def keep_good(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents (text, source and any other columns) that pass; their columns stay as they are."""
     wrapped = documents.select(F.struct("*").alias("row"), "text", "source")
-    counted = measured(wrapped)
+    counted = save(measured(wrapped).drop("text"), "measured_documents")
     hosts = save(host_rates(counted, limits=limits), "host_verdicts")
     return judge(counted, hosts, limits=limits).where("kept").select("row.*")

@@ -80,7 +80,9 @@ def fit_ranking(labelled: DataFrame, rivals: int = 8, penalty: float = 1e-3, bor
     pairs grow with the labels and not with their square. Without both labels
     there is nothing to prefer, and every document scores ``border_score``.
     """
-    labelled = save(labelled.where("label IN (0, 1) AND features IS NOT NULL").select("features", "label"), "labelled_features")
+    labelled = save(
+        labelled.where("label IN (0, 1) AND features IS NOT NULL").select("features", "label", F.monotonically_increasing_id().alias("row")), "labelled_features"
+    )
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Ranking((0.0,) * len(FEATURES), 0.0, border_score)
@@ -88,7 +90,7 @@ def fit_ranking(labelled: DataFrame, rivals: int = 8, penalty: float = 1e-3, bor
     scale = [s or 1.0 for s in spread]
     scaled = F.array(*[F.col("features")[i] / s for i, s in enumerate(scale)])
     bouts = max(1, min(sizes.values()) // rivals)
-    rows = labelled.select("label", scaled.alias("x"), F.pmod(F.xxhash64("features"), F.lit(bouts)).alias("bout"))
+    rows = labelled.select("label", scaled.alias("x"), F.pmod(F.xxhash64("row"), F.lit(bouts)).alias("bout"))
     good = rows.where("label = 1").select("bout", F.col("x").alias("good"))
     bad = rows.where("label = 0").select("bout", F.col("x").alias("bad"))
     # Half of the pairs are stated the other way round, so that both outcomes occur.
@@ -104,7 +106,7 @@ def fit_ranking(labelled: DataFrame, rivals: int = 8, penalty: float = 1e-3, bor
     model = LogisticRegression(
         featuresCol="difference", labelCol="preferred", fitIntercept=False, standardization=False, regParam=penalty, maxIter=50
     ).fit(pairs)
-    fitted = Ranking(tuple(w / s for w, s in zip(model.coefficients.tolist(), scale)))
+    fitted = Ranking(tuple(w / s for w, s in zip(model.coefficients.toArray().tolist(), scale)))
     share = sizes[0] / (sizes[0] + sizes[1])
     border = labelled.agg(F.percentile_approx(fitted.strength(), F.lit(share), F.lit(10_000))).first()[0]
     return Ranking(fitted.weights, border, border_score)
