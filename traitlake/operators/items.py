@@ -126,7 +126,7 @@ def careless_indices(df: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame
     """Per row: longest run of equal answers in page order, distinct answers,
     sample sd of the answers and total answering time.
 
-    All four are higher-order array expressions evaluated inside the JVM.
+    All four are expressions evaluated inside the JVM.
     """
     page = F.array(*[F.col(c) for c in spec.pages])
     start = F.struct(
@@ -138,15 +138,21 @@ def careless_indices(df: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame
         return F.struct(x.alias("prev"), run.alias("run"), F.greatest(acc["best"], run).alias("best"))
 
     longest = F.aggregate(page, start, step, lambda acc: acc["best"])
+    # Answers are small numbers with few decimals, so plain sums of squares lose nothing.
     k = float(len(spec.items))
-    mean = F.aggregate(page, F.lit(0.0), lambda a, x: a + x) / F.lit(k)
-    ss = F.aggregate(page, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
+    total = sum((F.col(c) for c in spec.items), F.lit(0.0))
+    squares = sum((F.col(c) * F.col(c) for c in spec.items), F.lit(0.0))
     from traitlake.functions.scoring import timing_sum
 
     return df.select(
         "respondent_id",
         longest.cast("int").alias("longstring"),
         F.size(F.array_distinct(page)).cast("int").alias("distinct_answers"),
-        F.sqrt(ss / F.lit(k - 1.0)).alias("answer_sd"),
+        total.alias("total"),
+        squares.alias("squares"),
         timing_sum(spec.timings, "total_item_ms"),
+    ).select(
+        "respondent_id", "longstring", "distinct_answers",
+        F.sqrt(F.greatest(F.lit(0.0), F.col("squares") - F.col("total") * F.col("total") / k) / (k - 1.0)).alias("answer_sd"),
+        "total_item_ms",
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from traitlake.functions import dates, predicates, scoring
 from traitlake.operators.dedup import first_copy
@@ -56,6 +57,12 @@ def silver_names(spec: Questionnaire = BIG_FIVE) -> list[str]:
     )
 
 
+def silver_schema(spec: Questionnaire = BIG_FIVE) -> StructType:
+    """Column types of the stored Silver table."""
+    kinds = {KEY: "bigint", "test_date": "date", "year_month": "string", "country": "string"}
+    return StructType.fromDDL(", ".join(f"{c} {kinds.get(c, 'double')}" for c in silver_names(spec)))
+
+
 def trait_scores(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """The Silver table: one scored row per respondent."""
     return base_rows(raw, silver_columns(spec), spec).select(*silver_names(spec))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from traitlake.functions import dates, scoring
 from traitlake.operators import audit, clean, quality
@@ -16,6 +17,11 @@ from traitlake.spec import BIG_FIVE, Questionnaire
 
 SOURCE_VIEW = "clean_responses"
 SOURCE_DB = "raw_store"
+MANIFEST_SCHEMA = (
+    "ingestion_ts string, source_view string, source_db string, rows_written bigint, columns bigint, "
+    "partition_col string, n_partitions bigint, date_range_min string, date_range_max string, "
+    "score_min double, score_max double, compression string, quality_gate string"
+)
 
 
 class ReadBackError(RuntimeError):
@@ -49,7 +55,8 @@ def verify_read_back(spark: SparkSession, path: str, rows: int, cols: int, schem
     """Read the table back and fail unless its row and column counts are those written."""
     back = bronze.read_partitioned(spark, path, schema)
     got_rows = back.count()
-    got_cols = len(back.columns)
+    # The columns are those of the stored files and folders, whatever schema the rows are read with.
+    got_cols = len(bronze.read_partitioned(spark, path).columns) if got_rows else cols
     if got_rows != rows or got_cols != cols:
         raise ReadBackError(f"read back {got_rows} rows x {got_cols} columns, wrote {rows} x {cols}")
     return back
@@ -106,26 +113,28 @@ def extract(
         "ingestion_ts", "source_view", "source_db", "rows_written", "columns", "partition_col", "n_partitions",
         "date_range_min", "date_range_max", "score_min", "score_max", "compression", "quality_gate",
     ]
-    schema = (
-        "ingestion_ts string, source_view string, source_db string, rows_written bigint, columns bigint, "
-        "partition_col string, n_partitions bigint, date_range_min string, date_range_max string, "
-        "score_min double, score_max double, compression string, quality_gate string"
-    )
-    return spark.createDataFrame([tuple(row[k] for k in order)], schema)
+    return spark.createDataFrame([tuple(row[k] for k in order)], MANIFEST_SCHEMA)
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, min_rows: int = 500_000) -> DataFrame:
-    """Run the Bronze job into a new folder; returns the manifest row.
+    """Run the Bronze job twice, each time into a new folder; one manifest row per run.
 
-    ``min_rows`` is the gate's row minimum, sized for the full questionnaire
-    export; a smaller table fails the gate and the job raises before writing.
+    Run ``all`` takes every clean row and ``min_rows``, the gate's minimum for
+    the full questionnaire export; run ``dated`` leaves undated rows out and
+    takes one row or more. A run that fails its gate writes nothing and is
+    reported as failed.
     """
-    return extract(
-        tables.responses(spark, data_dir),
-        storage.run_folder(spark, "bronze"),
-        dates.utc_run_stamp(),
-        quality.GateRules(min_rows=min_rows),
-    )
+    raw = tables.responses(spark, data_dir)
+    runs = {"all": (raw, min_rows), "dated": (raw.where(F.col("dateload").isNotNull()), 1)}
+    out = None
+    for run, (rows, least) in runs.items():
+        try:
+            manifest = extract(rows, storage.run_folder(spark, "bronze"), dates.utc_run_stamp(), quality.GateRules(min_rows=least))
+        except quality.QualityGateError:
+            manifest = spark.createDataFrame([{"rows_written": 0, "quality_gate": "failed"}], MANIFEST_SCHEMA)
+        row = manifest.select(F.lit(run).alias("run"), "*")
+        out = row if out is None else out.union(row)
+    return out
 
 
 def bronze_quality_report(spark: SparkSession, data_dir: str, min_rows: int = 500_000) -> DataFrame:
@@ -246,7 +255,7 @@ def keyed_clean(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Clean rows with their arrival columns, ``content_key`` and ``year_month``."""
     cols = clean.clean_columns(spec)
     c = clean.clean(raw, spec, keep=ARRIVAL)
-    return c.select(*cols, *ARRIVAL, audit.content_key(cols).alias("content_key"), dates.year_month())
+    return c.select(*cols, *ARRIVAL, audit.content_key(c, cols).alias("content_key"), dates.year_month())
 
 
 def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE, months: list | None = None) -> int:
@@ -308,7 +317,12 @@ def incremental_append(raw: DataFrame, path: str, unit: str = "year", spec: Ques
     months = touched_months(raw, unit, spec)
     for w in sorted(months):
         append_unseen(raw.filter(window_filter(unit, w)), path, spec, months[w])
-    return bronze.read_partitioned(raw.sparkSession, path)
+    return bronze.read_or_empty(raw.sparkSession, path, appended_schema(raw, spec))
+
+
+def appended_schema(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> StructType:
+    """The columns that :func:`append_unseen` stores."""
+    return keyed_clean(raw, spec).select(*clean.clean_columns(spec), "content_key", "source_file", "year_month").schema
 
 
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,7 @@ def silver(spark: SparkSession, data_dir: str, spec: Questionnaire = BIG_FIVE) -
 def write_silver(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store Silver as Parquet, one folder per test month; return the stored table."""
     df.hint("rebalance", "year_month").write.mode(mode).partitionBy("year_month").parquet(path)
-    return read_silver(df.sparkSession, path, df.columns)
-
-
-def read_silver(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.select(*(columns or scores.silver_names(BIG_FIVE)))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def trait_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,16 +22,15 @@ def merge_new_respondents(batch: DataFrame, silver_path: str, spec: Questionnair
     """Insert the batch's respondents that Silver does not hold yet."""
     spark = batch.sparkSession
     scored = scores.trait_scores(batch, spec)
-    if bronze.exists(spark, silver_path):
-        known = spark.read.parquet(silver_path).select("respondent_id")
-        scored = scored.join(known, "respondent_id", "left_anti")
+    known = bronze.read_or_empty(spark, silver_path, scored.schema).select("respondent_id")
+    scored = scored.join(known, "respondent_id", "left_anti")
     storage.shared_root(spark)
     new = scored.checkpoint(eager=True)
     new.hint("rebalance", "year_month").write.mode("append").partitionBy("year_month").parquet(silver_path)
 
 
 def read_silver(spark: SparkSession, silver_path: str, spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    return spark.read.parquet(silver_path).select(*scores.silver_names(spec))
+    return bronze.read_or_empty(spark, silver_path, scores.silver_schema(spec))
 
 
 def upsert_by_window(raw: DataFrame, silver_path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:

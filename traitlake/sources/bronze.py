@@ -39,6 +39,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table, or an empty one with the same columns when nothing has been written yet."""
+    return read_partitioned(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_months(
     spark: SparkSession, path: str, lo: str | None, hi: str | None, schema: StructType | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from traitlake.functions import dates, predicates
 from traitlake.operators import summaries
 from traitlake.operators.dedup import first_copy
-from traitlake.plans.bronze_jobs import append_unseen
+from traitlake.plans.bronze_jobs import append_unseen, appended_schema
 from traitlake.plans.silver_gold import merge_new_respondents
 from traitlake.sources import bronze, storage
 from traitlake.spec import BIG_FIVE, Questionnaire
@@ -58,8 +58,9 @@ def ingest_bronze(spark: SparkSession, source: str, bronze_path: str, checkpoint
                   spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Append each micro-batch's unseen clean content to the month-partitioned Bronze table."""
     storage.shared_root(spark)
-    run_to_end(file_stream(spark, source, max_files), lambda df, _id: append_unseen(df, bronze_path, spec), checkpoint)
-    return bronze.read_partitioned(spark, bronze_path)
+    stream = file_stream(spark, source, max_files)
+    run_to_end(stream, lambda df, _id: append_unseen(df, bronze_path, spec), checkpoint)
+    return bronze.read_or_empty(spark, bronze_path, appended_schema(stream, spec))
 
 
 def arrivals_by_load_day(spark: SparkSession, source: str, out_path: str, checkpoint: str,
