@@ -109,4 +109,6 @@ def fit_ranking(labelled: DataFrame, rivals: int = 8, penalty: float = 1e-3, bor
     fitted = Ranking(tuple(w / s for w, s in zip(model.coefficients.toArray().tolist(), scale)))
     share = sizes[0] / (sizes[0] + sizes[1])
     border = labelled.agg(F.percentile_approx(fitted.strength(), F.lit(share), F.lit(10_000))).first()[0]
-    return Ranking(fitted.weights, border, border_score)
+    # Halfway to the next document, so that those at the quantile itself stay below the border.
+    above = labelled.agg(F.min(F.when(fitted.strength() > border, fitted.strength()))).first()[0]
+    return Ranking(fitted.weights, border if above is None else (border + above) / 2, border_score)
