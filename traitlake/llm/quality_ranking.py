@@ -90,11 +90,11 @@ def fit_ranking(labelled: DataFrame, rivals: int = 8, penalty: float = 1e-3, bor
     scale = [s or 1.0 for s in spread]
     scaled = F.array(*[F.col("features")[i] / s for i, s in enumerate(scale)])
     bouts = max(1, min(sizes.values()) // rivals)
-    rows = labelled.select("label", scaled.alias("x"), F.pmod(F.xxhash64("row"), F.lit(bouts)).alias("bout"))
-    good = rows.where("label = 1").select("bout", F.col("x").alias("good"))
-    bad = rows.where("label = 0").select("bout", F.col("x").alias("bad"))
+    rows = labelled.select("label", "row", scaled.alias("x"), F.pmod(F.xxhash64("row"), F.lit(bouts)).alias("bout"))
+    good = rows.where("label = 1").select("bout", F.col("x").alias("good"), F.col("row").alias("good_row"))
+    bad = rows.where("label = 0").select("bout", F.col("x").alias("bad"), F.col("row").alias("bad_row"))
     # Half of the pairs are stated the other way round, so that both outcomes occur.
-    turned = F.pmod(F.xxhash64("good", "bad"), F.lit(2)) * 2 - 1
+    turned = F.pmod(F.xxhash64("good_row", "bad_row"), F.lit(2)) * 2 - 1
     pairs = save(
         good.join(bad, "bout").select(
             F.zip_with("good", "bad", lambda g, b: g - b).alias("difference"), turned.alias("side")
