@@ -33,4 +33,4 @@ def questionnaire(spark: SparkSession, data_dir: str) -> Questionnaire:
     path = table_path(data_dir, "questionnaire_items")
     if not os.path.exists(path) and "://" not in path:
         return BIG_FIVE
-    return questionnaire_from_items(spark.read.parquet(path))
+    return questionnaire_from_items(spark.read.parquet(path), responses(spark, data_dir).columns)

@@ -9,9 +9,11 @@ questionnaire of the raw store.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -109,28 +111,29 @@ RAW_META_COLUMNS = (
     "long_appx_lots_of_err",
 )
 
-MAX_DEFINITION_ROWS = 10_000
-
 
 def raw_columns(spec: Questionnaire = BIG_FIVE) -> tuple[str, ...]:
     """The questionnaire columns of a raw submission: answers, timings, then metadata."""
     return spec.items + spec.timings + RAW_META_COLUMNS
 
 
-def questionnaire_from_items(items: DataFrame, scale_min: float = 1.0, scale_max: float = 5.0) -> Questionnaire:
+def questionnaire_from_items(
+    items: DataFrame, columns: Collection[str], scale_min: float = 1.0, scale_max: float = 5.0
+) -> Questionnaire:
     """Build a spec from a definition table with one row per item.
 
     The table has ``item_code, trait_code, trait_name, item_no, page_position,
-    reverse_keyed``. It describes the instrument, not the responses, so it is
-    small by nature; it is read on the driver behind a size guard.
+    reverse_keyed``. Every item is one of the ``columns`` of the raw submissions
+    and is defined once; this is checked before the rows come to the driver, so
+    there are never more of them than columns.
     """
-    rows = (
-        items.select("item_code", "trait_code", "trait_name", "item_no", "page_position", "reverse_keyed")
-        .limit(MAX_DEFINITION_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DEFINITION_ROWS:
-        raise ValueError(f"questionnaire definition has more than {MAX_DEFINITION_ROWS} items")
+    known = F.coalesce(F.col("item_code").isin(*columns), F.lit(False))
+    size = items.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~known).alias("unknown")).first()
+    if size["unknown"]:
+        raise ValueError(f"questionnaire definition has {size['unknown']} items without a column")
+    if size["rows"] > len(columns):
+        raise ValueError("questionnaire definition repeats items")
+    rows = items.select("item_code", "trait_code", "trait_name", "item_no", "page_position", "reverse_keyed").collect()
     if not rows:
         raise ValueError("questionnaire definition is empty")
     by_trait: dict[str, list] = {}
