@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from tests.rows import ITEMS, TIMINGS
+from traitlake.plans.uploads import load_lines
 from traitlake.sources import uploads
 from traitlake.spec import raw_columns
 
@@ -88,3 +91,17 @@ def test_folder_round_trip_keeps_lines(spark, tmp_path):
         "file_name").text(folder)
     back = uploads.read_folder(spark, folder)
     assert sorted(back.collect()) == sorted(lf.collect())
+
+
+def test_load_modes(spark, tmp_path):
+    lines = lines_frame(spark, {"a.csv": ["\t".join(COLS), line(COLS), "too\tshort"]})
+    raw, quarantine = str(tmp_path / "raw"), str(tmp_path / "quarantine")
+    stored = lambda: (spark.read.parquet(raw).count(), spark.read.parquet(quarantine).count())
+    load_lines(lines, raw, quarantine)
+    with pytest.raises(FileExistsError):
+        load_lines(lines, raw, str(tmp_path / "other"))
+    assert not (tmp_path / "other").exists()
+    load_lines(lines, raw, quarantine, "append")
+    assert stored() == (2, 2)
+    load_lines(lines, raw, quarantine, "replace")
+    assert stored() == (1, 1)

@@ -62,7 +62,7 @@ def refresh_gold(silver: DataFrame, gold_path: str, min_n: int = 30, spec: Quest
     out = []
     for name, df in gold.items():
         path = f"{gold_path}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.repartition(1).write.mode("overwrite").parquet(path)
         out.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(out, "table string, rows bigint")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlake.operators import clean
-from traitlake.sources import storage, tables, uploads
+from traitlake.sources import bronze, storage, tables, uploads
 from traitlake.spec import BIG_FIVE
 
 
@@ -49,15 +49,20 @@ def upload_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_uploaded(stored)
 
 
-def load_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: str = "errorifexists",
+def load_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: str = "fail",
                tokens: tuple[str, ...] = uploads.DEFAULT_NULL_TOKENS) -> DataFrame:
     """Parse upload lines, write the typed rows to a raw table and the malformed
-    lines to a quarantine table, with the given save mode for both
-    (``errorifexists``, ``overwrite`` or ``append``). Returns the raw table."""
+    lines to a quarantine table. When either exists, ``mode`` says whether to
+    fail before anything is written, to replace both or to append to them.
+    Returns the raw table."""
+    spark, save_mode = lines.sparkSession, storage.SAVE_MODES[mode]
+    taken = [p for p in (raw_path, quarantine_path) if mode == "fail" and bronze.exists(spark, p)]
+    if taken:
+        raise FileExistsError(f"already exists: {', '.join(taken)}")
     typed = uploads.typed_rows(lines, BIG_FIVE, tokens)
-    uploads.malformed_lines(lines).write.mode(mode).parquet(quarantine_path)
-    typed.write.mode(mode).parquet(raw_path)
-    return lines.sparkSession.read.parquet(raw_path)
+    uploads.malformed_lines(lines).write.mode(save_mode).parquet(quarantine_path)
+    typed.write.mode(save_mode).parquet(raw_path)
+    return spark.read.parquet(raw_path)
 
 
 def _expected_list() -> str:

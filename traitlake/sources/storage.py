@@ -4,7 +4,8 @@ Outputs go under the cluster's shared checkpoint folder (``spark.checkpoint.dir`
 or the one set on the context), in a fresh folder per run, so concurrent runs
 never touch each other's files. When the session names no checkpoint folder,
 one is registered under the session's warehouse folder, the shared location
-Spark itself uses for managed tables.
+Spark itself uses for managed tables; on a cluster that folder must not be on
+a machine's own disk.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: What a load does when its target exists, and Spark's name for it.
+SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints."""
@@ -26,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
             root = sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(warehouse.rstrip("/") + "/_traitlake_checkpoints")
         root = sc.getCheckpointDir()
     return root
