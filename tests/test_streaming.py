@@ -57,3 +57,20 @@ def test_file_monitor_counts_earlier_files(spark, small_dir, tmp_path):
     first_ids = raw.groupBy("respondent_id").agg(F.min(F.struct("loaded_at", "source_file")).alias("f"))
     seen = raw.join(first_ids, "respondent_id").filter(F.col("f") < F.struct("loaded_at", "source_file")).count()
     assert got.agg(F.sum("seen_before")).first()[0] == seen
+
+
+def test_file_split_over_micro_batches_is_reported_once(spark, odd_dir, tmp_path):
+    """Half of every file's rows arrive later, after a restart; the reports equal those of a single arrival."""
+    raw = tables.responses(spark, odd_dir).withColumn("half", F.pmod(F.xxhash64("respondent_id", "dateload"), F.lit(2)))
+    landing = str(tmp_path / "landing")
+    for half in (0, 1):
+        raw.where(F.col("half") == half).drop("half").write.mode("append").parquet(landing)
+        files = arrivals.file_quality(spark, landing, str(tmp_path / "q"), str(tmp_path / "q_ckpt"))
+        days = arrivals.arrivals_by_load_day(spark, landing, str(tmp_path / "d"), str(tmp_path / "d_ckpt"))
+    whole = arrivals.file_quality(spark, landing, str(tmp_path / "q1"), str(tmp_path / "q1_ckpt"))
+    whole_days = arrivals.arrivals_by_load_day(spark, landing, str(tmp_path / "d1"), str(tmp_path / "d1_ckpt"))
+    assert files.count() == files.select("source_file").distinct().count()
+    # Whether a respondent was seen before depends on the order of arrival, so it isn't compared.
+    counts = ("source_file", "loaded_at", "rows", "valid_rows", "repeated_rows")
+    assert sorted(map(str, files.select(*counts).collect())) == sorted(map(str, whole.select(*counts).collect()))
+    assert sorted(map(str, days.collect())) == sorted(map(str, whole_days.collect()))

@@ -74,6 +74,12 @@ def content_checksum(df: DataFrame, cols: tuple[str, ...], by: tuple[str, ...] =
 def content_key(df: DataFrame, cols: tuple[str, ...]) -> Column:
     """A 256-bit fingerprint of the given columns; NULLs match NULLs, 0.0 matches -0.0, positions matter."""
     types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0.
-    values = [(F.col(c) + F.lit(0.0)).alias(c) if types[c] == "double" else F.col(c) for c in cols]
+
+    def exact(c: str) -> Column:
+        if types[c] == "double":
+            return (F.col(c) + F.lit(0.0)).alias(c)  # adding zero turns -0.0 into 0.0
+        # As JSON, times would lose their microseconds.
+        return F.col(c).cast("string").alias(c) if types[c].startswith("timestamp") else F.col(c)
+
+    values = [exact(c) for c in cols]
     return F.sha2(F.to_json(F.struct(*values)), 256)

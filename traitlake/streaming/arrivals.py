@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlake.functions import dates, predicates
-from traitlake.operators import summaries
+from traitlake.operators import audit, summaries
 from traitlake.operators.dedup import first_copy
 from traitlake.plans.bronze_jobs import append_unseen, appended_schema
 from traitlake.plans.silver_gold import merge_new_respondents
@@ -68,22 +68,21 @@ def arrivals_by_load_day(spark: SparkSession, source: str, out_path: str, checkp
                          spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Per load day: rows, valid rows, late rows and files, updated as files arrive.
 
-    The aggregation state is kept by Spark's state store; each trigger rewrites
-    the small per-day table with the complete current counts.
+    Spark's state store keeps one row of counts per day and file; each trigger
+    adds them up to days and rewrites the small per-day table.
     """
     s = file_stream(spark, source, max_files)
     late = F.datediff(F.to_date("loaded_at"), F.to_date("dateload")) > late_days
-    agg = s.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    agg = s.groupBy(F.to_date("loaded_at").alias("load_date"), "source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(predicates.passes(predicates.valid(spec))).alias("valid_rows"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
-        F.collect_set("source_file").alias("_files"),
     )
 
     def write(df, _id):
-        df.select("load_date", "rows", "valid_rows", "late_rows", F.size("_files").cast("bigint").alias("files")).write.mode(
-            "overwrite"
-        ).parquet(out_path)
+        counts = [F.sum(c).alias(c) for c in ("rows", "valid_rows", "late_rows")]
+        days = df.groupBy("load_date").agg(*counts, F.count("source_file").alias("files"))
+        days.write.mode("overwrite").parquet(out_path)
 
     q = (
         agg.writeStream.outputMode("complete")
@@ -130,10 +129,12 @@ def file_quality(spark: SparkSession, source: str, work: str, checkpoint: str, m
     """Per arriving file: rows, valid rows, exact repeats inside it, and rows whose
     respondent_id was already seen in an earlier file.
 
-    First arrivals per respondent are kept in a stored table; each file's row
-    is written under its micro-batch id, so a re-run batch replaces its own rows.
+    First arrivals per respondent are kept in a stored table. Every micro-batch
+    stores its counts per file and distinct row under its own id, so a re-run
+    batch replaces its own counts, and a file whose rows arrive in several
+    micro-batches is still reported once.
     """
-    first_path, out_path = f"{work}/first_seen", f"{work}/files"
+    first_path, out_path = f"{work}/first_seen", f"{work}/row_counts"
     storage.shared_root(spark)
 
     def handle(df, batch_id):
@@ -146,20 +147,22 @@ def file_quality(spark: SparkSession, source: str, work: str, checkpoint: str, m
         seen = spark.read.parquet(first_path).select(
             "respondent_id", F.struct("loaded_at", "source_file").alias("_first")
         )
-        tagged = batch.join(seen, "respondent_id", "left")
-        arrival = F.struct("loaded_at", "source_file")
-        per_file = tagged.groupBy("source_file").agg(
+        rows = batch.where("source_file IS NOT NULL").select(
+            "respondent_id", "source_file", "loaded_at", predicates.passes(predicates.valid(spec)).alias("_valid"),
+            audit.content_key(batch, tuple(batch.columns)).alias("row_key"),
+        )
+        counted = rows.join(seen, "respondent_id", "left").groupBy("source_file", "row_key").agg(
             F.min("loaded_at").alias("loaded_at"),
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(predicates.passes(predicates.valid(spec))).alias("valid_rows"),
-            F.count_if(F.col("_first") < arrival).alias("seen_before"),
-        )
-        distinct_rows = batch.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("_d"))
-        out = per_file.join(distinct_rows, "source_file").select(
-            "source_file", "loaded_at", "rows", "valid_rows",
-            (F.col("rows") - F.col("_d")).alias("repeated_rows"), "seen_before", F.lit(batch_id).alias("batch_id"),
+            F.count_if("_valid").alias("valid_rows"),
+            F.count_if(F.col("_first") < F.struct("loaded_at", "source_file")).alias("seen_before"),
         )
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path)
+        counted.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path)
 
     run_to_end(file_stream(spark, source, max_files), handle, checkpoint)
-    return spark.read.parquet(out_path).select("source_file", "loaded_at", "rows", "valid_rows", "repeated_rows", "seen_before")
+    totals = [F.min("loaded_at").alias("loaded_at")] + [F.sum(c).alias(c) for c in ("rows", "valid_rows", "seen_before")]
+    per_row = spark.read.parquet(out_path).groupBy("source_file", "row_key").agg(*totals)
+    per_file = per_row.groupBy("source_file").agg(*totals, F.count(F.lit(1)).alias("distinct_rows"))
+    return per_file.select(
+        "source_file", "loaded_at", "rows", "valid_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "seen_before"
+    )

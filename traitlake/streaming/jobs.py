@@ -1,5 +1,6 @@
 """Streaming jobs over the raw store's export files, each run until the files
-present have been processed. Their state and output live in a new folder
+present have been processed. State and output live in the folder ``work``: a
+later run with the same one goes on from there. By default it is a new folder
 under the shared checkpoint root."""
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from traitlake.spec import BIG_FIVE
 from traitlake.streaming import arrivals
 
 
-def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_stream_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Bronze built continuously from the arriving raw files, duplicates dropped."""
-    work = storage.run_folder(spark, "bronze_stream")
+    work = work or storage.run_folder(spark, "bronze_stream")
     out = arrivals.ingest_bronze(spark, tables.table_path(data_dir, "responses"), f"{work}/bronze", f"{work}/_checkpoint")
     return with_answer_list(out.select(*clean_columns(BIG_FIVE), "year_month", "source_file"))
 
@@ -24,8 +25,8 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_STREAM_INGEST_SQL = BRONZE_INCREMENTAL_APPEND_SQL
 
 
-def stream_arrivals_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.run_folder(spark, "arrivals")
+def stream_arrivals_by_load_day(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or storage.run_folder(spark, "arrivals")
     return arrivals.arrivals_by_load_day(
         spark, tables.table_path(data_dir, "responses"), f"{work}/by_day", f"{work}/_checkpoint"
     )
@@ -38,8 +39,8 @@ SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows, count_if(coalesce
 FROM responses GROUP BY 1"""
 
 
-def stream_monthly_trait_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.run_folder(spark, "monthly_means")
+def stream_monthly_trait_means(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or storage.run_folder(spark, "monthly_means")
     return arrivals.monthly_trait_means(spark, tables.table_path(data_dir, "responses"), work, f"{work}/_checkpoint")
 
 
@@ -50,8 +51,8 @@ STREAM_MONTHLY_TRAIT_MEANS_SQL = (
 )
 
 
-def file_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = storage.run_folder(spark, "file_quality")
+def file_quality_monitor(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or storage.run_folder(spark, "file_quality")
     return arrivals.file_quality(spark, tables.table_path(data_dir, "responses"), work, f"{work}/_checkpoint")
 
 
