@@ -71,15 +71,32 @@ def extract(
     source_db: str = SOURCE_DB,
     spec: Questionnaire = BIG_FIVE,
 ) -> DataFrame:
-    """The Bronze job: clean, stamp, gate, overwrite the month folders, verify, write the manifest.
+    """The Bronze job on raw submissions: clean them, then :func:`extract_clean`."""
+    return extract_clean(clean.clean(raw, spec), path, ingestion_ts, rules, source_view, source_db, spec)
 
-    One aggregate feeds both the gate and the manifest. The gate raises
+
+def extract_clean(
+    rows: DataFrame,
+    path: str,
+    ingestion_ts: str,
+    rules: quality.GateRules = quality.GateRules(),
+    source_view: str = SOURCE_VIEW,
+    source_db: str = SOURCE_DB,
+    spec: Questionnaire = BIG_FIVE,
+) -> DataFrame:
+    """Stamp rows that are clean already, gate, overwrite the month folders, verify, write the manifest.
+
+    The rows are read once and stored in the shared folder, so gate and table
+    see the same ones even if the source changes meanwhile. One aggregate feeds both the gate and the manifest. The gate raises
     :class:`~traitlake.operators.quality.QualityGateError` before any write,
     so a failed run leaves earlier output untouched. The manifest is written
     only after the read-back matched. Returns the manifest as one row.
     """
-    spark = raw.sparkSession
-    df = bronze_rows(raw, ingestion_ts, spec)
+    spark = rows.sparkSession
+    stamped = clean.with_partition_key(rows, ingestion_ts)
+    snapshot = storage.run_folder(spark, "bronze_input")
+    stamped.write.parquet(snapshot)
+    df = spark.read.schema(stamped.schema).parquet(snapshot)
     stats_df = quality.gate_stats(df, spec, rules)
     stats = stats_df.first()
     one_row = spark.createDataFrame([stats], stats_df.schema)
