@@ -102,3 +102,20 @@ def test_checksum_ignores_row_order_and_counts_repeats(spark):
     assert ca == cb
     doubled = audit.content_checksum(a.union(a), cols).first()
     assert doubled.rows == 2 * ca.rows and doubled.checksum == 2 * ca.checksum
+
+
+def test_load_windows_equal_a_file_by_file_replay(spark, tmp_path):
+    """Five files over two years, with content that repeats within a file and across files."""
+    files = [("a", 2017, 1), ("b", 2017, 2), ("c", 2017, 3), ("d", 2018, 1), ("e", 2018, 2)]
+    rows = [
+        valid_row(10 * i + n, testelapse=100.0 + (i + n) % 4, source_file=name, loaded_at=datetime.datetime(year, month, 1))
+        for i, (name, year, month) in enumerate(files) for n in (0, 1, 1)
+    ]
+    raw = frame(spark, rows)
+    windows = bronze_jobs.incremental_append(raw, str(tmp_path / "windows"))
+    for name, _, _ in files:
+        bronze_jobs.append_unseen(raw.where(F.col("source_file") == name), str(tmp_path / "files"))
+    one_by_one = spark.read.parquet(str(tmp_path / "files"))
+    stored = lambda df: sorted((r.content_key, r.source_file) for r in df.select("content_key", "source_file").collect())
+    assert len(stored(windows)) == 4
+    assert stored(windows) == stored(one_by_one)
