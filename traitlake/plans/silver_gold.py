@@ -30,7 +30,8 @@ def merge_new_respondents(batch: DataFrame, silver_path: str, spec: Questionnair
 
 
 def read_silver(spark: SparkSession, silver_path: str, spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    return bronze.read_or_empty(spark, silver_path, scores.silver_schema(spec))
+    schema = scores.silver_schema(spec)
+    return bronze.read_or_empty(spark, silver_path, schema).select(*schema.names)
 
 
 def upsert_by_window(raw: DataFrame, silver_path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
