@@ -81,12 +81,13 @@ def test_month_overwrite_rewrites_only_touched_months(spark, tmp_path):
                      loaded_at=datetime.datetime(2017, 3, 1))
     raw = frame(spark, rows + [late])
     early = F.col("loaded_at") < "2017-01-01"
-    bronze_jobs.overwrite_touched_months(raw, early, path)
+    bronze_jobs.overwrite_touched_months(raw.where(early), path)
     april = [f for f in os.listdir(os.path.join(path, "year_month=2016-04")) if f.endswith(".parquet")]
-    bronze_jobs.overwrite_touched_months(raw, ~early, path)
+    for _ in range(2):  # loading the same files again changes nothing
+        bronze_jobs.overwrite_touched_months(raw.where(~early), path)
     assert [f for f in os.listdir(os.path.join(path, "year_month=2016-04")) if f.endswith(".parquet")] == april
     got = {r.year_month: (r.rows, r.last) for r in bronze.read_partitioned(spark, path).groupBy("year_month").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("last_loaded_at").alias("last")).collect()}
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last")).collect()}
     assert got["2016-03"] == (4, datetime.datetime(2017, 3, 1))
     assert got["2016-04"][0] == 3
 
@@ -119,3 +120,12 @@ def test_load_windows_equal_a_file_by_file_replay(spark, tmp_path):
     stored = lambda df: sorted((r.content_key, r.source_file) for r in df.select("content_key", "source_file").collect())
     assert len(stored(windows)) == 4
     assert stored(windows) == stored(one_by_one)
+
+
+def test_a_load_batch_reads_its_own_folder(spark):
+    batches = bronze_jobs.load_batches(frame(spark, [
+        valid_row(i, loaded_at=loaded) for i, loaded in enumerate((datetime.datetime(2018, 1, 1), None, datetime.datetime(2017, 5, 1)))
+    ]))
+    assert [[r.respondent_id for r in b.collect()] for b in batches] == [[1], [2], [0]]
+    plan = batches[1]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(load_window" in plan and "2017-01-01" in plan.split("PartitionFilters")[1].split("]")[0]

@@ -11,6 +11,10 @@ from traitlake.sources import tables
 from traitlake.streaming import arrivals
 
 
+def load_years(raw):
+    return [r.w for r in raw.select(F.date_trunc("year", "loaded_at").alias("w")).distinct().orderBy("w").collect()]
+
+
 def stage(spark, raw, folder, windows):
     """Write one Parquet file per load window, oldest first."""
     for i, w in enumerate(windows):
@@ -22,7 +26,7 @@ def stage(spark, raw, folder, windows):
 
 def test_stream_ingest_equals_batch_appends_and_resumes(spark, small_dir, tmp_path):
     raw = tables.responses(spark, small_dir)
-    windows = bronze_jobs.arrival_windows(raw, "year")
+    windows = load_years(raw)
     folder = str(tmp_path)
     os.makedirs(os.path.join(folder, "arrived"))
     stage(spark, raw, folder, windows[:2])
@@ -50,7 +54,7 @@ def test_file_monitor_counts_earlier_files(spark, small_dir, tmp_path):
     raw = tables.responses(spark, small_dir)
     folder = str(tmp_path)
     os.makedirs(os.path.join(folder, "arrived"))
-    stage(spark, raw, folder, bronze_jobs.arrival_windows(raw, "year"))
+    stage(spark, raw, folder, load_years(raw))
     got = arrivals.file_quality(spark, os.path.join(folder, "arrived"), os.path.join(folder, "w"),
                                 os.path.join(folder, "_ckpt"), max_files=1)
     assert got.agg(F.sum("rows")).first()[0] == raw.count()

@@ -4,11 +4,11 @@ unseen content, and rewrite of the months a load touches)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from traitlake.functions import dates, scoring
+from traitlake.functions import dates, predicates, scoring
 from traitlake.operators import audit, clean, quality
 from traitlake.operators.dedup import first_copy
 from traitlake.plans import sqltext as S
@@ -254,18 +254,19 @@ BRONZE_MONTH_CHECKSUMS_SQL = _checksum_sql(by_month=True)
 ARRIVAL = ("loaded_at", "source_file")
 
 
-def arrival_windows(raw: DataFrame, unit: str) -> list:
-    """Distinct load windows (``date_trunc(unit, loaded_at)``) in arrival order.
+def load_batches(raw: DataFrame, unit: str = "year") -> list[DataFrame]:
+    """The rows of ``raw`` as one batch per load window, oldest first.
 
-    One value per window, so the list is as long as the load history in
-    ``unit`` steps, independent of the row count.
+    A window is a calendar ``unit`` of ``loaded_at``. The rows are written once
+    with a folder for each window, so a batch reads its own folder only. Rows
+    without a load time come first. The list is as long as the load history.
     """
-    w = raw.select(F.date_trunc(unit, "loaded_at").alias("w")).distinct().orderBy("w")
-    return [r["w"] for r in w.collect()]
-
-
-def window_filter(unit: str, w) -> "F.Column":
-    return F.date_trunc(unit, "loaded_at") == F.lit(w)
+    spark, folder = raw.sparkSession, storage.run_folder(raw.sparkSession, "loads")
+    dated = raw.select("*", F.date_trunc(unit, "loaded_at").cast("string").alias("load_window"))
+    dated.hint("rebalance", "load_window").write.partitionBy("load_window").parquet(folder)
+    stored = spark.read.schema(dated.schema).parquet(folder)
+    windows = stored.select("load_window").distinct().orderBy(F.col("load_window").asc_nulls_first()).collect()
+    return [stored.where(F.col("load_window").eqNullSafe(F.lit(w.load_window))).drop("load_window") for w in windows]
 
 
 def keyed_clean(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
@@ -275,65 +276,42 @@ def keyed_clean(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     return c.select(*cols, *ARRIVAL, audit.content_key(c, cols).alias("content_key"), dates.year_month())
 
 
-def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE, months: list | None = None) -> int:
+def append_unseen(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -> int:
     """Append the batch's clean rows whose 60-column content is not stored yet.
 
-    Within the batch the first arrival of each content is kept. Stored content
-    is read only from the months the batch touches, through partition filters,
-    and compared on a 256-bit content key; stored rows are never rewritten.
-    ``months`` lists the months the batch touches when the caller knows them.
-    Returns the number of rows appended.
+    Within the batch the first arrival of each content is kept. Stored rows are
+    never rewritten. Returns the number of rows appended.
     """
-    spark = batch.sparkSession
-    cols = clean.clean_columns(spec)
-    keyed = keyed_clean(batch, spec)
-    firsts = first_copy(keyed, ("content_key",), ARRIVAL, tuple(cols) + ("year_month",)).select(
-        *cols, "content_key", "source_file", "year_month"
-    )
-    if months is None:
-        months = [r["year_month"] for r in keyed.select("year_month").distinct().collect()]
-    if not months:
-        return 0
-    if bronze.exists(spark, path):
-        known = [m for m in months if m is not None]
-        stored = bronze.read_partitioned(spark, path, firsts.schema)
-        cond = F.col("year_month").isin(known) if known else F.lit(False)
-        if None in months:
-            cond = cond | F.col("year_month").isNull()
-        stored_keys = stored.filter(cond).select(F.col("year_month").alias("_m"), F.col("content_key").alias("_k"))
-        new = firsts.join(
-            stored_keys, (firsts["content_key"] == stored_keys["_k"]) & firsts["year_month"].eqNullSafe(stored_keys["_m"]), "left_anti"
-        )
-    else:
-        new = firsts
+    new = unseen(keyed_clean(batch, spec), path).select(*appended_schema(batch, spec).names)
     # Stored files are listed when the plan is built, so the rows appended
     # below are never read back by the same job.
     return counted_write(new, lambda d: bronze.write_partitioned(d, path, "append"))
 
 
-def touched_months(raw: DataFrame, unit: str, spec: Questionnaire = BIG_FIVE) -> dict:
-    """Load window -> months its clean rows touch, for all windows in one pass.
+def unseen(keyed: DataFrame, path: str, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """The rows whose ``content_key`` the Bronze table at ``path`` lacks; of equal ones the first by ``order``.
 
-    The result has one entry per (window, month) pair, bounded by the load
-    history and the calendar, not by the rows.
+    Stored keys are read only from the months that the rows touch.
     """
-    pairs = (
-        clean.with_partition_key(clean.clean(raw, spec, keep=("loaded_at",)))
-        .select(F.date_trunc(unit, "loaded_at").alias("w"), "year_month")
-        .distinct()
-        .collect()
-    )
-    out: dict = {}
-    for r in pairs:
-        out.setdefault(r["w"], []).append(r["year_month"])
-    return out
+    spark = keyed.sparkSession
+    firsts = first_copy(keyed, "content_key", order)
+    if not bronze.exists(spark, path):
+        return firsts
+    months = [r.year_month for r in keyed.select("year_month").distinct().collect()]
+    stored = bronze.read_partitioned(spark, path, keyed.select("content_key", "year_month").schema)
+    return firsts.join(stored.where(in_months(months)).select("content_key"), "content_key", "left_anti")
+
+
+def in_months(months: list[str | None]) -> Column:
+    """Whether ``year_month`` is one of ``months``, of which one may be None; it reaches the scan as a partition filter."""
+    known = F.col("year_month").isin([m for m in months if m is not None])
+    return known | F.col("year_month").isNull() if None in months else known
 
 
 def incremental_append(raw: DataFrame, path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Load the raw store into Bronze window by window in arrival order; return the table."""
-    months = touched_months(raw, unit, spec)
-    for w in sorted(months):
-        append_unseen(raw.filter(window_filter(unit, w)), path, spec, months[w])
+    for batch in load_batches(raw.where(predicates.valid(spec)), unit):
+        append_unseen(batch, path, spec)
     return bronze.read_or_empty(raw.sparkSession, path, appended_schema(raw, spec))
 
 
@@ -359,56 +337,38 @@ BRONZE_INCREMENTAL_APPEND_SQL = (
 )
 
 
-def overwrite_touched_months(raw: DataFrame, batch_filter, path: str, spec: Questionnaire = BIG_FIVE) -> list:
-    """Rewrite only the months the batch's clean rows touch.
+def overwrite_touched_months(batch: DataFrame, path: str, spec: Questionnaire = BIG_FIVE) -> list[str | None]:
+    """Bring newly loaded files into Bronze by rewriting only the months that their clean rows touch.
 
-    A touched month is replaced by all clean rows of that month loaded so far
-    (every row whose arrival is not after the batch's), read from the raw
-    store rather than from the table being replaced. Each rewritten month is
-    stamped with the load time of the last file in the batch that touched it.
+    A touched month becomes its stored rows and the batch's. Stored rows of the
+    batch's own files are replaced, so loading a batch again changes nothing.
     Returns the touched months.
     """
-    spark = raw.sparkSession
-    batch = clean.with_partition_key(clean.clean(raw.filter(batch_filter), spec, keep=ARRIVAL))
-    last = batch.groupBy("year_month").agg(F.max(F.struct(*ARRIVAL)).alias("_last")).select(
-        F.col("year_month").alias("_m"), F.col("_last.loaded_at").alias("last_loaded_at")
-    )
+    spark = batch.sparkSession
     storage.shared_root(spark)
-    last = last.checkpoint(eager=True)
-    months = [r["_m"] for r in last.collect()]
-    if not months:
-        return []
-    upto = batch.agg(F.max(F.struct(*ARRIVAL)).alias("m")).first()["m"]
-    so_far = clean.with_partition_key(
-        clean.clean(
-            raw.filter(
-                (F.col("loaded_at") < F.lit(upto["loaded_at"]))
-                | ((F.col("loaded_at") == F.lit(upto["loaded_at"])) & (F.col("source_file") <= F.lit(upto["source_file"])))
-            ),
-            spec,
-        )
-    )
-    known = [m for m in months if m is not None]
-    cond = F.col("year_month").isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col("year_month").isNull()
-    rebuilt = so_far.filter(cond).join(last, so_far["year_month"].eqNullSafe(last["_m"])).drop("_m")
-    rebuilt = rebuilt.select(*clean.clean_columns(spec), "last_loaded_at", "year_month")
-    bronze.write_partitioned(rebuilt, path, "overwrite", dynamic=True)
+    new = clean.with_partition_key(clean.clean(batch, spec, keep=ARRIVAL))
+    months = [r.year_month for r in new.select("year_month").distinct().collect()]
+    if months:
+        stored = bronze.read_or_empty(spark, path, new.schema).where(in_months(months))
+        others = stored.join(new.select(*ARRIVAL).distinct(), list(ARRIVAL), "left_anti").select(*new.columns)
+        # The months are read in full before the write replaces their folders.
+        bronze.write_partitioned(others.union(new).checkpoint(), path, "overwrite", dynamic=True)
     return months
 
 
 def month_overwrite(raw: DataFrame, path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    for w in arrival_windows(raw, unit):
-        overwrite_touched_months(raw, window_filter(unit, w), path, spec)
-    return bronze.read_partitioned(raw.sparkSession, path)
+    """Load the raw store window by window, each rewriting the months it touches; return the table."""
+    for batch in load_batches(raw.where(predicates.valid(spec)), unit):
+        overwrite_touched_months(batch, path, spec)
+    schema = clean.with_partition_key(clean.clean(raw, spec, keep=ARRIVAL)).schema
+    return bronze.read_or_empty(raw.sparkSession, path, schema)
 
 
 def bronze_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze kept current by rewriting the months each load window touches; rows per month."""
     out = month_overwrite(tables.responses(spark, data_dir), storage.run_folder(spark, "bronze_months"))
     return out.groupBy("year_month").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("last_loaded_at").alias("last_loaded_at")
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")
     )
 
 

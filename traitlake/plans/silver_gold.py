@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitlake.functions import predicates
 from traitlake.operators import scores, summaries
-from traitlake.plans.bronze_jobs import window_filter, arrival_windows
+from traitlake.plans.bronze_jobs import load_batches
 from traitlake.plans.scoring import TRAIT_SCORES_SQL
 from traitlake.sources import bronze, storage, tables
 from traitlake.spec import BIG_FIVE, Questionnaire
@@ -35,8 +36,8 @@ def read_silver(spark: SparkSession, silver_path: str, spec: Questionnaire = BIG
 
 
 def upsert_by_window(raw: DataFrame, silver_path: str, unit: str = "year", spec: Questionnaire = BIG_FIVE) -> DataFrame:
-    for w in arrival_windows(raw, unit):
-        merge_new_respondents(raw.filter(window_filter(unit, w)), silver_path, spec)
+    for batch in load_batches(raw.where(predicates.valid(spec)), unit):
+        merge_new_respondents(batch, silver_path, spec)
     return read_silver(raw.sparkSession, silver_path, spec)
 
 
