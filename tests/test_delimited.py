@@ -30,3 +30,6 @@ def test_malformed_lines_are_reported(spark, tmp_path):
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
     r = delimited.delimited_dry_run(spark, str(path), schema).first()
     assert (r.rows, r.columns, r.malformed_lines) == (4, 2, 2)
+    read = delimited.read_delimited(spark, str(path), schema)
+    assert sorted(map(tuple, read.collect())) == [(1, "x"), (2, "y")]
+    assert read.count() == 2 and read.select("a").count() == 2

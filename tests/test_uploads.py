@@ -105,3 +105,32 @@ def test_load_modes(spark, tmp_path):
     assert stored() == (2, 2)
     load_lines(lines, raw, quarantine, "replace")
     assert stored() == (1, 1)
+
+
+def test_a_large_file_is_numbered_across_its_blocks(spark, tmp_path):
+    """Lines of many lengths, empty ones included, in a file of several blocks; the last has no newline."""
+    lines = [uploads.BOM + "head"] + ["x" * (i % 50) for i in range(20_000)] + ["end"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "big.tsv").write_bytes("\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 4
+        got = uploads.read_folder(spark, str(tmp_path / "in")).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == [("big.tsv", i + 1, text) for i, text in enumerate(lines)]
+
+
+def test_types_follow_the_whole_file(spark):
+    files = {
+        "a.tsv": ["n\tx\ts\tn\tbig", '"1"\t.5\t2017-01-01\tz\t9223372036854775808', "-2\tNA\t3\tz\t1", "too\tshort"],
+        "empty.tsv": ["n"],
+    }
+    lines = lines_frame(spark, files)
+    got = {(r.file_name, r.column_name): (r.data_type, r.missing_fields) for r in uploads.column_types(lines).collect()}
+    assert got == {
+        ("a.tsv", "n"): ("bigint", 0), ("a.tsv", "x"): ("double", 1), ("a.tsv", "s"): ("string", 0), ("a.tsv", "big"): ("double", 0),
+        ("empty.tsv", "n"): ("string", 0),
+    }
+    rows = uploads.inferred_rows(lines, "a.tsv").orderBy("line_no").collect()
+    assert [(r.n, r.x, r.s) for r in rows] == [(1, 0.5, "2017-01-01"), (-2, None, "3")]

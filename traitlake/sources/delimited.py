@@ -27,8 +27,9 @@ def read_delimited(
     """Read headed files into ``schema``; tokens become NULL per column, then values are cast.
 
     ``null_tokens`` is one tuple for every column or a mapping from column to
-    its tokens. Unparsable values are NULL. With ``keep_corrupt`` the raw text
-    of lines with too few or too many fields is returned in ``_corrupt_record``.
+    its tokens. Unparsable values are NULL. Lines with too few or too many
+    fields are left out; with ``keep_corrupt`` they stay, and their raw text is
+    in ``_corrupt_record``.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     if keep_corrupt:
@@ -37,7 +38,9 @@ def read_delimited(
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("enforceSchema", "false")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE" if keep_corrupt else "DROPMALFORMED")
+        # A pruned scan would not notice lines with a wrong number of fields.
+        .option("columnPruning", "false")
         .option("nullValue", "\u0000")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(text_schema)

@@ -16,9 +16,10 @@ header, other lines are malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from traitlake.sources import storage
 from traitlake.spec import BIG_FIVE, RAW_META_COLUMNS, Questionnaire, raw_columns
 
 BOM = "﻿"
@@ -33,27 +34,44 @@ PANDAS_NULL_TOKENS = (
 )
 # Tokens counted by the missing-value report.
 REPORTED_TOKENS = ("", "NULL", "NA", "nan")
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_no, line)`` from a folder of text files, one row per line.
+    """``(file_name, line_no, line)`` from a folder of uncompressed text files, one row per line.
 
-    Each file is read whole and split on newlines, so line numbers are exact;
-    a final newline does not start another line.
+    A large file is read by several tasks, one per block. Lines are numbered
+    within their block first; the lines of the blocks before it are added
+    after, from a table with one row per block. The lines are stored in
+    between, so that both steps see the same blocks. A final newline does not
+    start another line.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("_part"), F.col("value"), "*"
+    text = spark.read.text(folder, lineSep="\n")
+    name = F.col("file_name") if "file_name" in text.columns else F.element_at(F.split("_metadata.file_path", "/"), -1)
+    numbered = text.select(
+        name.cast("string").alias("file_name"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
-    name_col = "file_name" if "file_name" in files.columns else "_part"
-    lines = files.select(
-        F.col(name_col).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
-        F.col("value").endswith("\n").alias("_nl"),
+    stored_path = storage.run_folder(spark, "upload_lines")
+    numbered.write.parquet(stored_path)
+    stored = spark.read.schema(numbered.schema).parquet(stored_path)
+    blocks = stored.groupBy("path", "size", "block").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
-    lines = lines.filter(~(F.col("_nl") & (F.col("pos") == F.col("_n") - 1)))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    file = Window.partitionBy("path")
+    before = F.sum("lines").over(file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    # Spark's text source drops a leading byte-order mark, which leaves the lines three bytes short of
+    # the file's size, or two when the last line has no newline.
+    shifts = blocks.select(
+        "path", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"),
+        (F.col("size") - F.sum("bytes").over(file)).isin(2, 3).alias("marked"),
+    )
+    lines = stored.join(shifts, ["path", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    marked_first = F.col("marked") & (F.col("line_no") == 1)
+    return lines.select("file_name", "line_no", F.when(marked_first, F.concat(F.lit(BOM), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def _strip_cr(c: Column) -> Column:
@@ -215,6 +233,41 @@ def dry_run(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_types(lines: DataFrame, tokens: tuple[str, ...] = PANDAS_NULL_TOKENS) -> DataFrame:
+    """Per file and header name: the type that all its data lines fit, and how many fields are missing.
+
+    A column is ``bigint`` when every field is a whole number of 64 bits and
+    none is missing, ``double`` when all that are there are numbers, else
+    ``string``, also without data lines. Of a repeated name the first column counts.
+    """
+    hdr = headers(normalized(lines.where("line_no = 1")))
+    columns = hdr.select("file_name", F.explode(F.array_distinct("names")).alias("column_name"))
+    data = classified(lines).where("kind = 'data'")
+    fields = data.select("file_name", F.posexplode(F.arrays_zip("names", "fields")).alias("at", "field"), "names").where(
+        F.array_position("names", F.col("field.names")) == F.col("at") + 1
+    ).select("file_name", F.col("field.names").alias("column_name"), unquote(F.col("field.fields")).alias("value"))
+    missing = F.col("value").isin(*tokens)
+    whole = F.col("value").rlike(WHOLE_NUMBER) & F.col("value").try_cast("bigint").isNotNull()
+    found = fields.groupBy("file_name", "column_name").agg(
+        F.count_if(missing).alias("missing"), F.bool_and(missing | F.col("value").rlike(NUMBER)).alias("numbers"), F.bool_and(whole).alias("wholes")
+    )
+    kind = F.when(F.col("wholes"), "bigint").when(F.col("numbers"), "double").otherwise("string")
+    return columns.join(found, ["file_name", "column_name"], "left").select(
+        "file_name", "column_name", kind.alias("data_type"), F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing_fields")
+    )
+
+
+def inferred_rows(lines: DataFrame, file_name: str, tokens: tuple[str, ...] = PANDAS_NULL_TOKENS) -> DataFrame:
+    """The data lines of one file under its own header names, typed by :func:`column_types`."""
+    lines = lines.where(F.col("file_name") == file_name)
+    types = {r.column_name: r.data_type for r in column_types(lines, tokens).collect()}
+    data = classified(lines).where("kind = 'data'")
+    value = lambda name: unquote(F.element_at("fields", F.array_position("names", F.lit(name)).cast("int")))
+    return data.select(
+        "line_no", *[F.when(~value(name).isin(*tokens), value(name)).cast(kind).alias(name) for name, kind in types.items()]
+    )
+
+
 def header_check(lines: DataFrame, spec: Questionnaire = BIG_FIVE) -> DataFrame:
     """Per file: expected columns missing from the header, unexpected names, reordering, BOM."""
     expected = F.array(*[F.lit(c) for c in raw_columns(spec)])
