@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("responses", "response_lines", "questionnaire_items", "bronze_rows", "bronze_manifests")
+TABLES = ("responses", "response_lines", "resent_lines", "questionnaire_items", "bronze_rows", "bronze_manifests")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

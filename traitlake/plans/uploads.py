@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlake.operators import clean
+from traitlake.operators import audit, clean
+from traitlake.plans import bronze_jobs
 from traitlake.sources import bronze, storage, tables, uploads
-from traitlake.spec import BIG_FIVE
+from traitlake.spec import BIG_FIVE, RAW_META_COLUMNS, raw_columns
 
 
 def upload_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +66,72 @@ def load_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: str
     return spark.read.parquet(raw_path)
 
 
-def _expected_list() -> str:
-    from traitlake.spec import raw_columns
+def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every upload file, judged over all its data lines."""
+    return uploads.column_types(tables.response_lines(spark, data_dir))
+
+
+def stored_counts(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per upload file: its data lines, those whose content the raw store holds, and the others.
+
+    Upload files carry no submission id, so rows match when they are equal in
+    every questionnaire column. Equal lines are counted before they are
+    compared with the store.
+    """
+    columns = raw_columns(BIG_FIVE)
+    key = lambda rows: audit.content_key(rows, columns).alias("content")
+    sent = uploads.as_raw_columns(uploads.typed_rows(lines), BIG_FIVE)
+    sent = sent.select("file_name", key(sent)).groupBy("file_name", "content").agg(F.count(F.lit(1)).alias("lines"))
+    # Files can't tell an empty country from a missing one.
+    known = raw.withColumn("country", F.nullif("country", F.lit("")))
+    known = known.select(key(known)).distinct().withColumn("known", F.lit(True))
+    per_file = sent.join(known, "content", "left").groupBy("file_name").agg(
+        F.sum("lines").alias("data_rows"), F.sum(F.when(F.col("known"), F.col("lines"))).alias("stored_rows")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return lines.where("line_no = 1").select("file_name").distinct().join(per_file, "file_name", "left").select(
+        "file_name", count("data_rows").alias("data_rows"), count("stored_rows").alias("stored_rows"),
+        (count("data_rows") - count("stored_rows")).alias("new_rows"),
+    )
+
 
+def upload_vs_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many submissions of each resent file the raw store already holds."""
+    return stored_counts(tables.read_table(spark, data_dir, "resent_lines"), tables.responses(spark, data_dir))
+
+
+def append_uploads(lines: DataFrame, bronze_path: str, work: str) -> DataFrame:
+    """Take upload files into Bronze and return the appended rows, with their file and line.
+
+    Under ``work``, malformed lines and invalid submissions are set aside with
+    the reason. Of lines with equal content the first by file name and line
+    number counts, and none that Bronze holds already. Running the job again
+    with another ``work`` folder adds nothing.
+    """
+    spark, origin, columns = lines.sparkSession, ("file_name", "line_no"), clean.clean_columns(BIG_FIVE)
+    raw = uploads.as_raw_columns(load_lines(lines, f"{work}/raw", f"{work}/malformed"), BIG_FIVE)
+    clean.rejected(raw, BIG_FIVE, keep=origin).write.parquet(f"{work}/invalid")
+    valid = clean.with_partition_key(clean.clean(raw, BIG_FIVE, keep=origin))
+    new = bronze_jobs.unseen(valid.withColumn("content_key", audit.content_key(valid, columns)), bronze_path, origin)
+    new.write.parquet(f"{work}/accepted")
+    accepted = spark.read.schema(new.schema).parquet(f"{work}/accepted")
+    stored = accepted.select(*columns, "content_key", F.col("file_name").alias("source_file"), "year_month")
+    bronze.write_partitioned(stored, bronze_path, "append")
+    return accepted
+
+
+def upload_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw store into Bronze, then append what the resent upload files bring that is new."""
+    base = storage.run_folder(spark, "upload_append")
+    bronze_jobs.append_unseen(tables.responses(spark, data_dir), f"{base}/bronze")
+    added = append_uploads(tables.read_table(spark, data_dir, "resent_lines"), f"{base}/bronze", f"{base}/uploads")
+    columns = clean.clean_columns(BIG_FIVE)
+    return bronze_jobs.with_answer_list(added.select("file_name", "line_no", *columns, "year_month")).select(
+        "file_name", "line_no", "answers", *columns[len(BIG_FIVE.items):], "year_month"
+    )
+
+
+def _expected_list() -> str:
     return "[" + ", ".join(f"'{c}'" for c in raw_columns(BIG_FIVE)) + "]"
 
 
@@ -115,8 +179,6 @@ GROUP BY n, v"""
 
 def _typed_sql() -> str:
     """DuckDB text of the header-bound parse: one row per data line, typed."""
-    from traitlake.spec import RAW_META_COLUMNS, raw_columns
-
     cols = raw_columns(BIG_FIVE)
 
     def bound(c):
@@ -180,3 +242,60 @@ def _clean_uploaded_sql() -> str:
 
 
 UPLOAD_CLEAN_ROWS_SQL = _clean_uploaded_sql()
+
+
+def _resent(sql: str) -> str:
+    """The same parse over the files that were sent again."""
+    return sql.replace("response_lines", "resent_lines")
+
+
+def _overlap_sql() -> str:
+    stored = ", ".join(["answers", "timings", *RAW_META_COLUMNS])
+    known = (
+        f"SELECT DISTINCT [{', '.join(BIG_FIVE.items)}] AS answers, [{', '.join(BIG_FIVE.timings)}] AS timings, "
+        + ", ".join("nullif(country, '') AS country" if c == "country" else c for c in RAW_META_COLUMNS)
+        + " FROM responses"
+    )
+    same = " AND ".join(f"u.{c} IS NOT DISTINCT FROM k.{c}" for c in stored.split(", "))
+    return (
+        f"WITH u AS ({_resent(UPLOADED_ROWS_SQL)}), k AS ({known}), "
+        f"m AS (SELECT u.file_name, u.line_no, k.answers IS NOT NULL AS known FROM u LEFT JOIN k ON {same}) "
+        "SELECT f.file_name, count(m.line_no) AS data_rows, count_if(coalesce(known, false)) AS stored_rows, "
+        "count(m.line_no) - count_if(coalesce(known, false)) AS new_rows "
+        "FROM (SELECT DISTINCT file_name FROM resent_lines WHERE line_no = 1) f LEFT JOIN m USING (file_name) GROUP BY 1"
+    )
+
+
+UPLOAD_VS_STORE_OVERLAP_SQL = _overlap_sql()
+
+
+def _bronze_append_sql() -> str:
+    columns = clean.clean_columns(BIG_FIVE)[len(BIG_FIVE.items):]
+    same = " AND ".join(f"u.{c} IS NOT DISTINCT FROM b.{c}" for c in ("answers", *columns))
+    return (
+        f"WITH b AS (SELECT DISTINCT answers, {', '.join(columns)} FROM ({bronze_jobs.BRONZE_INCREMENTAL_APPEND_SQL})), "
+        f"u AS (SELECT *, row_number() OVER (PARTITION BY answers, {', '.join(columns)} ORDER BY file_name, line_no) AS copy "
+        f"FROM ({_resent(_clean_uploaded_sql())})) "
+        f"SELECT file_name, line_no, answers, {', '.join(columns)}, strftime(test_date, '%Y-%m') AS year_month "
+        f"FROM u WHERE copy = 1 AND NOT EXISTS (SELECT 1 FROM b WHERE {same})"
+    )
+
+
+UPLOAD_BRONZE_APPEND_SQL = _bronze_append_sql()
+
+_MISSING = ", ".join(f"'{t}'" for t in uploads.PANDAS_NULL_TOKENS)
+UPLOAD_SCHEMA_INFERENCE_SQL = f"""
+WITH {_LINES_CTE},
+c AS (SELECT file_name, unnest(list_distinct(names)) AS column_name FROM h),
+v0 AS (SELECT b.file_name, c.column_name, fields[list_position(names, c.column_name)] AS v
+       FROM b JOIN c USING (file_name) WHERE kind = 'data'),
+v AS (SELECT file_name, column_name,
+             CASE WHEN length(v) >= 2 AND prefix(v, '"') AND suffix(v, '"') THEN substr(v, 2, length(v) - 2) ELSE v END AS v
+      FROM v0),
+t AS (SELECT file_name, column_name, count_if(v IN ({_MISSING})) AS missing,
+             bool_and(v IN ({_MISSING}) OR regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) AS numbers,
+             bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS wholes
+      FROM v GROUP BY 1, 2)
+SELECT file_name, column_name, CASE WHEN wholes THEN 'bigint' WHEN numbers THEN 'double' ELSE 'string' END AS data_type,
+       coalesce(missing, 0) AS missing_fields
+FROM c LEFT JOIN t USING (file_name, column_name)"""
