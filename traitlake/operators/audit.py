@@ -12,33 +12,20 @@ def duplicate_submissions(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> Dat
     """Per respondent_id stored two or more times: copies, files, exact copies,
     first and last load, and whether the questionnaire content differs.
 
-    Keys with one row are removed by a narrow count first, so the wide
-    comparison only runs on repeated submissions.
+    Each row's questionnaire content is reduced to a fingerprint first, so only
+    five narrow columns are shuffled.
     """
-    repeated = raw.groupBy("respondent_id").agg(F.count(F.lit(1)).alias("_c")).filter("_c >= 2").select("respondent_id")
-    rows = raw.join(repeated, "respondent_id", "left_semi")
-    content = raw_columns(spec)
-    all_cols = ["respondent_id"] + list(content) + ["source_file", "loaded_at"]
-    distinct_rows = rows.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n"))
-    body = F.struct(*[F.col(c) for c in content])
+    narrow = raw.select("respondent_id", "source_file", "loaded_at", content_key(raw, raw_columns(spec)).alias("content"))
+    distinct_rows = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("n"))
     out = distinct_rows.groupBy("respondent_id").agg(
-        F.sum("_n").alias("copies"),
+        F.sum("n").alias("copies"),
         F.count_distinct("source_file").alias("files"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("exact_copies"),
+        (F.sum("n") - F.count(F.lit(1))).alias("exact_copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.min(body).alias("_lo"),
-        F.max(body).alias("_hi"),
-    )
-    return out.select(
-        "respondent_id",
-        F.col("copies").cast("bigint").alias("copies"),
-        "files",
-        F.col("exact_copies").cast("bigint").alias("exact_copies"),
-        "first_loaded_at",
-        "last_loaded_at",
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("content_differs"),
+        (F.min("content") != F.max("content")).alias("content_differs"),
     )
+    return out.where("copies >= 2")
 
 
 def row_text(df: DataFrame, cols: tuple[str, ...], sep: str = "|") -> Column:

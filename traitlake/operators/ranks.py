@@ -19,15 +19,30 @@ def nearest_rank(
     """Per group and p: the smallest value ``s`` with at least p% of rows ``<= s``.
 
     ``hist`` holds one row per group and distinct value with its row count.
-    With p = 50 this is the ``ceil(m / 2)``-th smallest value.
+    With p = 50 this is the ``ceil(m / 2)``-th smallest value. Values are first
+    counted in bands, sixteen to each doubling, whose number does not grow with
+    the data; only the values of the band that holds a percentile are then sorted.
     """
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(
-        *by, value, F.sum(count).over(w).alias("_cum"), F.sum(count).over(Window.partitionBy(*by)).alias("_n")
+    size = F.col(value).cast("double")
+    banded = hist.where(F.col(value).isNotNull()).withColumn(
+        "_band", (F.signum(size) * F.floor(16 * F.log2(1 + F.abs(size)))).cast("int")
     )
-    cand = cum.select(*by, value, "_cum", "_n", F.explode(F.array(*[F.lit(int(p)) for p in pcts])).alias("pct"))
-    hit = cand.filter(F.col("_cum") * F.lit(100) >= F.col("pct") * F.col("_n"))
-    return hit.groupBy(*by, "pct").agg(F.min(value).alias("value"))
+    group, in_band = Window.partitionBy(*by), Window.partitionBy(*by, "pct").orderBy(value)
+    bands = banded.groupBy(*by, "_band").agg(F.sum(count).alias("_rows")).select(
+        *by, "_band", "_rows", F.sum("_rows").over(group.orderBy("_band")).alias("_upto"), F.sum("_rows").over(group).alias("_n")
+    )
+    # The rank sought is the smallest whole number of rows that makes up p percent.
+    rank = F.floor((F.col("pct") * F.col("_n") + 99) / 100)
+    holding = bands.select("*", F.explode(F.array(*[F.lit(int(p)) for p in pcts])).alias("pct")).where(
+        (rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_rows"))
+    )
+    holding = holding.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_band").alias("_held"), "pct",
+                             (rank - F.col("_upto") + F.col("_rows")).alias("_rest"))
+    same = F.col("_band") == F.col("_held")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    near = banded.join(holding, same).select(*by, "pct", value, "_rest", F.sum(count).over(in_band).alias("_upto"))
+    return near.where("_upto >= _rest").groupBy(*by, "pct").agg(F.min(value).alias("value"))
 
 
 def long_scores(scores: DataFrame, spec: Questionnaire = BIG_FIVE, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,9 +65,8 @@ def percentile_rank_within(scores: DataFrame, group: str = "country", spec: Ques
     """Each respondent's mid-rank percentile per trait among respondents of the same group.
 
     ``100 * (rows below + 0.5 * rows equal) / rows`` is computed on the
-    (group, trait, score) histogram and joined back per trait; the histogram is
-    bounded by groups x distinct scores, and adaptive execution broadcasts it
-    when its measured size allows.
+    (group, trait, score) histogram. Each group then has one row with a map
+    from score to percentile per trait, so the rows are joined once.
     """
     hist = long_scores(scores, spec, (group,)).groupBy(group, "trait", "score").agg(F.count(F.lit(1)).alias("n"))
     below = Window.partitionBy(group, "trait").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,13 +80,13 @@ def percentile_rank_within(scores: DataFrame, group: str = "country", spec: Ques
             / F.sum("n").over(Window.partitionBy(group, "trait"))
         ).alias("pct"),
     )
-    out = scores.select("respondent_id", group, *[f"{t.key}_sum" for t in spec.traits])
-    for t in spec.traits:
-        side = pct.filter(F.col("trait") == t.code).select(
-            F.col(group).alias("_g"), F.col("score").alias("_s"), F.col("pct").alias(f"{t.key}_pct")
-        )
-        out = out.join(side, (out[group] == side["_g"]) & (out[f"{t.key}_sum"] == side["_s"]), "left").drop("_g", "_s")
-    return out.select("respondent_id", group, *[f"{t.key}_pct" for t in spec.traits])
+    entry = F.struct("score", "pct")
+    maps = pct.groupBy(F.col(group).alias("_group")).agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("trait") == t.code, entry))).alias(f"_{t.key}") for t in spec.traits]
+    )
+    return scores.join(maps, scores[group].eqNullSafe(maps["_group"]), "left").select(
+        "respondent_id", group, *[F.try_element_at(f"_{t.key}", F.col(f"{t.key}_sum")).alias(f"{t.key}_pct") for t in spec.traits]
+    )
 
 
 def country_ranking(scores: DataFrame, min_n: int, spec: Questionnaire = BIG_FIVE) -> DataFrame:
