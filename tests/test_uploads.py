@@ -8,7 +8,7 @@ import datetime
 import pytest
 
 from tests.rows import ITEMS, TIMINGS
-from traitlake.plans.uploads import load_lines
+from traitlake.plans.uploads import append_uploads, load_lines
 from traitlake.sources import uploads
 from traitlake.spec import raw_columns
 
@@ -134,3 +134,14 @@ def test_types_follow_the_whole_file(spark):
     }
     rows = uploads.inferred_rows(lines, "a.tsv").orderBy("line_no").collect()
     assert [(r.n, r.x, r.s) for r in rows] == [(1, 0.5, "2017-01-01"), (-2, None, "3")]
+
+
+def test_uploads_reach_bronze_once(spark, tmp_path):
+    """Two new lines, one of them repeated, one invalid and one malformed; a second run appends nothing."""
+    new = [line(COLS), line(COLS), line(COLS, EXT1="4"), line(COLS, IPC="2"), "too\tshort"]
+    lines, bronze = lines_frame(spark, {"a.tsv": ["\t".join(COLS), *new]}), str(tmp_path / "bronze")
+    appended = [sorted(r.line_no for r in append_uploads(lines, bronze, str(tmp_path / run)).collect()) for run in ("one", "two")]
+    assert appended == [[2, 4], []]
+    assert spark.read.parquet(bronze).count() == 2
+    assert [r.line_no for r in spark.read.parquet(str(tmp_path / "one" / "invalid")).collect()] == [5]
+    assert [r.line_no for r in spark.read.parquet(str(tmp_path / "one" / "malformed")).collect()] == [6]
