@@ -1,183 +1,168 @@
 """A probabilistic suffix tree over words, for scoring texts.
 
 The next word is predicted from the longest known context before it. A context
-of the training texts is kept only if it is frequent and predicts the words
+of the training texts is kept if it occurs a few times and predicts the words
 after it better than its own suffix does, so contexts are as long as they are
 informative. Each context's distribution is smoothed by its suffix's, and the
 root's sets some probability aside for words never seen.
+
+The tree is a table that grows with the texts. A run of words, written as one
+64-bit hash, adds to a text's score what it changes as a context and its next
+word, and what it takes from the words after it as a context. The sum of these
+values over all runs of a text is the text's score, so one join by hash scores
+all texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
-from math import log, log10
+from functools import reduce
+from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlake.llm.shared import save
 
-#: Symbols of the tree: words outside its vocabulary, a text's end, and then the vocabulary by falling frequency.
-RARE, END, FIRST_WORD = 0, 1, 2
+#: The symbol after a text's last word; no word holds white space.
+END = np.uint64(xxhash.xxh64_intdigest(b" "))
+FACTOR = np.uint64(0x9E3779B97F4A7C17)
+MOST_FILTER_BITS = 1 << 27
 
 
 @dataclass(frozen=True)
 class Shape:
-    """What the tree keeps, as shares of all training tokens, so that its size is bounded for a corpus of any size.
+    """What the tree keeps.
 
-    ``word_share``: words with less are not in the vocabulary and share one
-    symbol. ``context_share``: contexts with less are not tested.
-    ``next_share``: pairs of context and next word with less count as rest.
-    ``smoothing`` is the weight of the suffix in a context's distribution, and
-    ``set_aside`` is taken off every word's count in favour of unseen words.
+    Contexts have up to ``depth`` words. ``least`` is the count from which a
+    context is tested, and from which a next word has a share of its own in
+    it. ``smoothing`` is the weight of the suffix in a context's distribution,
+    and ``set_aside`` is taken off every word's count in favour of unseen words.
     """
 
-    depth: int = 2
-    word_share: float = 1e-5
-    context_share: float = 1e-3
-    next_share: float = 1e-6
+    depth: int = 4
+    least: int = 4
     smoothing: float = 100.0
     set_aside: float = 0.75
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between white space, A-Z as a-z."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's words (between white space, A-Z as a-z) and its end, as hashes; each one's text and its place there."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = pc.list_flatten(split), pc.list_parent_indices(split)
+    filled = pc.greater(pc.binary_length(words), 0)
+    coded = words.filter(filled).dictionary_encode()
+    kinds = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, kinds), np.uint64, len(kinds))
+    sizes = np.bincount(text.filter(filled).to_numpy(zero_copy_only=False), minlength=len(texts)) + 1
+    ends = sizes.cumsum() - 1
+    symbols = np.full(sizes.sum(), END)
+    is_word = np.ones(len(symbols), bool)
+    is_word[ends] = False
+    symbols[is_word] = hashes[coded.indices.to_numpy(zero_copy_only=False)]
+    return symbols, np.repeat(np.arange(len(texts)), sizes), np.arange(len(symbols)) - np.repeat(ends - sizes + 1, sizes)
 
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """(word, count): every word of ``text`` with its occurrences in the texts where ``train`` is true."""
+def longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The runs that end at each symbol, one word longer than ``runs``."""
+    return symbols + FACTOR * np.concatenate([runs[:1], runs[:-1]])
+
+
+def hash_filter(runs: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the hashes in column ``run``. Its size is bounded; it passes too much, never too little."""
+    size = min(MOST_FILTER_BITS, 1 << (16 * runs.count() + 64).bit_length())
+    slot = F.col("run").bitwiseAND(size - 1)
+    words = runs.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(run & 63 AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint8)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter[bytes] = Counter()
-            others: set[bytes] = set()
-            for train, text in zip(batch["train"].to_pylist(), batch["text"].to_pylist()):
-                (seen if train else others).update(words_of(text))
-            words = [*seen, *(others - seen.keys())]
-            counts = np.zeros(len(words), np.int64)
-            counts[: len(seen)] = np.fromiter(seen.values(), np.int64, len(seen))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts)], names=["word", "count"])
 
-    return documents.select("train", "text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    slot = (runs & np.uint64(8 * len(bits) - 1)).view(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _contexts(symbols: np.ndarray, depth: int, first_other: int, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: where a context of frequent words (symbols below ``first_other``) precedes, and its number.
+def runs_of(texts: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray | None = None) -> DataFrame:
+    """(run): every run of a context and its next word in column ``text``, as often as it occurs.
 
-    A context is a number with its words as digits, the nearest word last, so
-    a suffix is the remainder of a division.
+    Runs of which a part isn't ``frequent`` can't be so themselves and are left
+    out. With ``chosen``, only runs that pass it stay, and the columns
+    ``context`` and ``below`` (the run without its first word) are added.
     """
-    ok, number = symbols >= 0, np.zeros(len(symbols), np.int64)
-    for length in range(1, depth + 1):
-        before = np.concatenate([np.full(length, -1), symbols[:-length]])[: len(symbols)]
-        ok = ok & (before >= FIRST_WORD) & (before < first_other)
-        number = number + before * size ** (length - 1)
-        yield length, ok, number
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, chosen))
+    names = ["run", "context", "below"][: 1 if chosen is None else 3]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, chosen = shared.value
+        for batch in batches:
+            symbols, _, place = symbols_of(batch["text"])
+            run = symbols
+            for _ in range(context_words):
+                below, run = run, longer(run, symbols)
+            at = np.flatnonzero(place >= context_words)
+            at = at[passes(frequent, below[at])]
+            at = at[passes(frequent, below[at - 1])]
+            if chosen is not None:
+                at = at[passes(chosen, run[at])]
+            columns = (run[at], below[at - 1], below[at])
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c, _ in zip(columns, names)], names=names)
+
+    return texts.select("text").mapInArrow(find, ", ".join(f"{name} long" for name in names))
 
 
-def count_contexts(documents: DataFrame, vocabulary: dict[bytes, int], first_other: int, depth: int) -> DataFrame:
-    """(length, context, next, count) over the texts where ``train`` is true."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary) + FIRST_WORD
+def count_words(texts: DataFrame) -> DataFrame:
+    """(run, n): every word of column ``text`` and the texts' ends, with their occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols: list[int] = []
-            for text in batch["text"].to_pylist():
-                symbols.extend(map(shared.value.get, words_of(text), repeat(RARE)))
-                symbols += [END, -1]
-            for length, ok, number in _contexts(np.array(symbols, np.int64), depth, first_other, size):
-                pairs, counts = np.unique(number[ok] * size + np.array(symbols, np.int64)[ok], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pairs), length)), pa.array(pairs // size), pa.array(pairs % size), pa.array(counts)],
-                    names=["length", "context", "next", "count"],
-                )
-
-    rows = documents.where("train").select("text").mapInArrow(count, "length long, context long, next long, count long")
-    return rows.groupBy("length", "context", "next").agg(F.sum("count").alias("count"))
-
-
-class Tree:
-    """Kept contexts, as sorted numbers for vectorised search."""
-
-    def __init__(self, root: np.ndarray, first_other: int, shape: Shape):
-        self.size, self.first_other, self.shape = len(root), first_other, shape
-        self.levels: dict[int, tuple[np.ndarray, ...]] = {}
-        self._root = root
-        self._shares: dict[tuple[int, int], tuple[dict[int, float], float]] = {}
-
-    def share(self, length: int, context: int, symbol: int) -> float:
-        """The symbol's probability after the longest kept suffix of a context."""
-        rest = 1.0
-        while length:
-            known, factor = self._shares.get((length, context), ({}, 1.0))
-            if symbol in known:
-                return rest * known[symbol]
-            rest *= factor
-            length -= 1
-            context %= self.size**length
-        return rest * self._root[symbol]
-
-    def grow(self, length: int, wholes: dict[int, int], nexts: dict[int, dict[int, int]]) -> None:
-        """Keep the contexts of one length that predict left-out occurrences better than their suffixes."""
-        weight = self.shape.smoothing
-        kept = []
-        for context, whole in sorted(wholes.items()):
-            counts = nexts.get(context, {})
-            before = {x: self.share(length - 1, context % self.size ** (length - 1), x) for x in counts}
-            shares = {x: (n + weight * before[x]) / (whole + weight) for x, n in counts.items()}
-            rest = max(1 - sum(shares.values()), 1e-12) / max(1 - sum(before.values()), 1e-12)
-            gain = (whole - sum(counts.values())) * log(rest) + sum(
-                n * log((n - 1 + weight * before[x]) / (whole - 1 + weight) / before[x]) for x, n in counts.items()
-            )
-            if gain > 0:
-                self._shares[length, context] = shares, rest
-                kept.append((context, log10(rest), [(context * self.size + x, log10(p)) for x, p in sorted(shares.items())]))
-        pairs = [pair for *_, row in kept for pair in row]
-        # A pair's part in a score is relative to the root's share, which every word has already.
-        self.levels[length] = (
-            np.array([k[0] for k in kept], np.int64), np.array([k[1] for k in kept]),
-            np.array([p[0] for p in pairs], np.int64), np.array([p[1] - log10(self._root[p[0] % self.size]) for p in pairs]),
-        )
+            words, counts = np.unique(symbols_of(batch["text"])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["run", "n"])
+
+    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
-    def gain(self, symbols: np.ndarray) -> float:
-        """What contexts add to the log10 probability that the root gives to a text's symbols."""
-        total, open_ = 0.0, np.ones(len(symbols), bool)
-        for length, ok, number in reversed(list(_contexts(symbols, self.shape.depth, self.first_other, self.size))):
-            contexts, rests, pairs, ratios = self.levels[length]
-            at = np.flatnonzero(ok & open_)
-            if not len(contexts) or not len(at):
-                continue
-            place = np.minimum(np.searchsorted(contexts, number[at]), len(contexts) - 1)
-            at, place = at[contexts[place] == number[at]], place[contexts[place] == number[at]]
-            pair = number[at] * self.size + symbols[at]
-            found = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-            known = pairs[found] == pair if len(pairs) else np.zeros(len(at), bool)
-            total += ratios[found[known]].sum() + rests[place[~known]].sum()
-            open_[at[known]] = False
-        return float(total)
-
-
-def grow_tree(documents: DataFrame, vocabulary: dict[bytes, int], root: np.ndarray, first_other: int, tokens: int, shape: Shape) -> Tree:
-    """Learn contexts from the texts where ``train`` is true. At most 1 / share rows of a length reach the driver."""
-    tree = Tree(root, first_other, shape)
-    pairs = save(count_contexts(documents, vocabulary, first_other, shape.depth), "context_counts")
+
+def grow(texts: DataFrame, words: DataFrame, shape: Shape) -> Iterator[DataFrame]:
+    """(run, n, score) of all kept contexts and their next words, one length after the other.
+
+    ``words`` has the columns run, n and share for every single word.
+    """
+    weight, lower = shape.smoothing, words
+    n, before, whole, known = map(F.col, ("n", "before", "whole", "known"))
     for length in range(1, shape.depth + 1):
-        level = pairs.where(F.col("length") == length)
-        sums = level.groupBy("context").agg(F.sum("count").alias("whole")).where(F.col("whole") >= max(2, shape.context_share * tokens))
-        wholes = {r.context: r.whole for r in sums.toLocalIterator()}
-        nexts: dict[int, dict[int, int]] = defaultdict(dict)
-        for r in level.where(F.col("count") >= max(2, shape.next_share * tokens)).toLocalIterator():
-            if r.context in wholes:
-                nexts[r.context][r.next] = r["count"]
-        tree.grow(length, wholes, nexts)
-    return tree
+        frequent = hash_filter(lower.where(n >= shape.least))
+        if not frequent.any():
+            return
+        shares = lower.select(F.col("run").alias("below"), F.col("share").alias("before"))
+        # Most runs occur once: they are counted by hash alone, and only frequent ones are taken apart.
+        counts = save(runs_of(texts, length, frequent).groupBy("run").agg(F.count("*").alias("n")).where(n >= shape.least), "run_counts")
+        parts = runs_of(texts, length, frequent, hash_filter(counts)).distinct()
+        nexts = save(counts.join(parts, "run").join(shares, "below").drop("below"), "next_words")
+        # How well a context predicts each occurrence when it is left out of the counts, against the suffix.
+        fit = n * F.log((n - 1 + weight * before) / before)
+        sums = nexts.groupBy("context").agg(F.sum("n").alias("known"), F.sum("before").alias("before"), F.sum(fit).alias("fit"))
+        rest = F.greatest(1 - (known + weight * before) / (whole + weight), F.lit(1e-12)) / F.greatest(1 - before, F.lit(1e-12))
+        kept = save(
+            sums.join(lower.select(F.col("run").alias("context"), n.alias("whole")), "context")
+            .withColumn("rest", rest)
+            .where((whole - known) * F.log("rest") + F.col("fit") - known * F.log(whole - 1 + weight) > 0)
+            .select("context", "whole", "rest"),
+            "contexts",
+        )
+        share = (n + weight * before) / (whole + weight)
+        lower = save(
+            nexts.join(kept, "context", "left").select(
+                "run", "n", F.coalesce(share, before).alias("share"), F.log10(share / before / F.col("rest")).alias("score")
+            ),
+            "next_word_shares",
+        )
+        yield lower.where("score IS NOT NULL").select("run", "n", "score")
+        yield kept.select(F.col("context").alias("run"), whole.alias("n"), F.log10("rest").alias("score"))
 
 
 def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str = "text", shape: Shape = Shape()) -> DataFrame:
@@ -189,60 +174,68 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     added to each count, ``score`` is the tree's log10 probability of the text.
     An empty or NULL text is its end alone; repeated rows stay repeated.
 
-    Words of the tree's vocabulary are looked up where the text is; the others
-    are joined by word, and none of them is frequent enough to crowd a task.
+    The most frequent runs of words are looked up where the text is; all
+    others are joined, and none of them is frequent enough to crowd a task.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
     kind = rows.schema["key"].dataType.simpleString()
-    ends = rows.where("train").count()
-    counts = save(count_words(rows), "word_counts")
-    sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("words"), F.count_if(F.col("count") > 0).alias("kinds")).first()
-    tokens, kinds = sums.words + ends, sums.kinds + (ends > 0)
-
-    base = lambda count: np.log10((count + 0.1) / (tokens + 0.1 * (kinds + 1)))
+    texts = rows.where("train")
+    counts = save(count_words(texts), "word_counts")
+    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
+    tokens, kinds = sums.tokens, sums.kinds
     unseen = (shape.set_aside * kinds + 1) / (tokens + 1)
-    root_share = lambda count: np.where(count > 0, (count - shape.set_aside) / (tokens + 1), unseen)
-
-    common = counts.where((F.col("count") >= max(1, shape.word_share * tokens)) & (F.length("word") <= 64))
-    frequent = sorted(((-r["count"], bytes(r.word)) for r in common.toLocalIterator()))
-    vocabulary = {word: i for i, (_, word) in enumerate(frequent, FIRST_WORD)}
-    known = np.array([0, ends, *(-n for n, _ in frequent)])
-    shares = root_share(known)
-    shares[RARE] = max(1e-12, 1 - shares[END:].sum())
-    first_other = FIRST_WORD + sum(-n >= shape.context_share * tokens for n, _ in frequent)
-    tree = grow_tree(rows, vocabulary, shares, first_other, tokens, shape)
-
-    bases, roots = base(known), np.log10(root_share(known))
-    bases[RARE] = roots[RARE] = 0.0
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    unseen_base = log10(0.1 / (tokens + 0.1 * (kinds + 1)))
+
+    n = F.col("n")
+    words = counts.withColumn("share", (n - shape.set_aside) / (tokens + 1))
+    # Relative to an unseen word, which every word is until it is found.
+    single = words.select("run", "n", F.lit(1).alias("known"), F.log10((n + 0.1) / 0.1).alias("base"), F.log10(F.col("share") / unseen).alias("score"))
+    parts = [p.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score") for p in grow(texts, words, shape)]
+    values = save(
+        reduce(DataFrame.union, parts, single).groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "score")]),
+        "run_values",
+    )
+    # At most a million runs of each length.
+    often = n >= 1e-6 * tokens
+    common = values.where(often).toArrow()
+    order = np.argsort(common["run"].to_numpy().view(np.uint64))
+    found = [common["run"].to_numpy().view(np.uint64)[order], *(common[c].to_numpy()[order] for c in ("known", "base", "score"))]
+    shared = documents.sparkSession.sparkContext.broadcast((found, hash_filter(values.where(~often))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (runs, *gains), others = shared.value
         for batch in batches:
-            scored = []
-            for body in batch["text"].to_pylist():
-                words = words_of(body)
-                symbols = np.fromiter((*map(shared.value.get, words, repeat(RARE)), END), np.int64, len(words) + 1)
-                rare = [words[i] for i in np.flatnonzero(symbols == RARE)]
-                n_known = len(symbols) - len(rare) - (ends == 0)
-                scored.append((len(symbols), n_known, bases[symbols].sum(), roots[symbols].sum() + tree.gain(symbols), rare))
-            columns = list(zip(*scored)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], *map(pa.array, columns, types)], names=["key", "n_tokens", "n_known", "base_score", "score", "rare"]
-            )
-
-    texts = save(
+            symbols, owner, place = symbols_of(batch["text"])
+            size = np.bincount(owner, minlength=batch.num_rows)
+            sums = [np.zeros(len(size)), size * unseen_base, size * log10(unseen)]
+            run, left = symbols, []
+            for length in range(1, shape.depth + 2):
+                at = np.flatnonzero(place >= length - 1)
+                spot = np.minimum(np.searchsorted(runs, run[at]), max(len(runs) - 1, 0))
+                hit = runs[spot] == run[at] if len(runs) else np.zeros(len(at), bool)
+                for total, gain in zip(sums, gains):
+                    total += np.bincount(owner[at[hit]], gain[spot[hit]], len(size))
+                at = at[~hit]
+                at = at[passes(others, run[at])]
+                left.append((owner[at], run[at]))
+                run = longer(run, symbols)
+            owners, rest = map(np.concatenate, zip(*left))
+            order = np.argsort(owners, kind="stable")
+            edges = np.concatenate([[0], np.bincount(owners, minlength=len(size)).cumsum()])
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(rest[order].view(np.int64)))
+            columns = [batch["key"], pa.array(size), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n_tokens", "n_known", "base_score", "score", "runs"])
+
+    scored = save(
         rows.select("key", "text")
-        .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+        .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double, runs array<long>")
         .withColumn("row", F.monotonically_increasing_id()),
         "text_scores",
     )
-    count = F.col("count")
-    rare = texts.select("row", F.explode("rare").alias("word")).join(counts, "word").select(
-        "row", F.lit(None).cast(kind).alias("key"), F.lit(0).cast("long").alias("n_tokens"), (count > 0).cast("long").alias("n_known"),
-        F.log10((count + 0.1) / (tokens + 0.1 * (kinds + 1))).alias("base_score"),
-        F.log10(F.when(count > 0, (count - shape.set_aside) / (tokens + 1)).otherwise(float(unseen))).alias("score"),
+    joined = scored.select("row", F.explode("runs").alias("run")).join(values, "run").select(
+        "row", F.lit(None).cast(kind).alias("key"), F.lit(0).cast("long").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.col("base").alias("base_score"), "score",
     )
     sums = ("n_tokens", "n_known", "base_score", "score")
-    whole = texts.drop("rare").unionByName(rare).groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in sums])
+    whole = scored.drop("runs").unionByName(joined).groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in sums])
     return whole.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
