@@ -1,10 +1,10 @@
 """Licences named in texts, found through a positional index of rare words.
 
-The index holds, for every word of the licence notices, where it stands in
-each notice. Of the licence words in a file the rarest ones are looked up; the
-notices' postings are intersected by relative position, so that words count
-only when they keep the notice's order and distance. A notice that fits is
-reported when its key phrase stands there too.
+The index holds, for the rarest words of every licence notice, where they stand
+in it. The words of a file are looked up there, and the postings are
+intersected by relative position, so that words count only when they keep the
+notice's order and distance. A notice is reported where its key phrase stands,
+whatever else the file says.
 """
 
 from __future__ import annotations
@@ -68,14 +68,19 @@ def _places(phrase: str) -> str:
     return f"CASE WHEN {last} >= 0 THEN filter(sequence(0, {last}), i -> {follows}) ELSE array() END"
 
 
-def _postings(word: str) -> Column:
-    """Where the word stands in each notice."""
-    return F.array(*[
-        F.struct(F.lit(i).alias("notice"), F.lit(place).alias("place"))
-        for i, notice in enumerate(NOTICES)
-        for place, w in enumerate(notice.text.split())
-        if w == word
-    ])
+def postings(weight: dict[str, float], rarest: int) -> dict[str, list[tuple[int, int, float]]]:
+    """For each notice's ``rarest`` words and the rarest of its key phrase: notice, place and share of the notice's weight."""
+    index: dict[str, list[tuple[int, int, float]]] = {}
+    heaviest = max(weight.values(), default=1.0)
+    weigh = lambda word: weight.get(word, heaviest)
+    for i, notice in enumerate(NOTICES):
+        words = notice.text.split()
+        chosen = {*sorted(set(words), key=lambda w: (-weigh(w), w))[:rarest], max(notice.key_phrase.split(), key=weigh)}
+        whole = sum(weigh(w) for w in words if w in chosen)
+        for place, word in enumerate(words):
+            if word in chosen:
+                index.setdefault(word, []).append((i, place, weigh(word) / whole))
+    return index
 
 
 def _offset(notice: Notice) -> int:
@@ -108,15 +113,14 @@ def word_positions(files: DataFrame, key: str, text: str) -> DataFrame:
     return split.select(key, computed_once(found).alias("found")).select(key, "found.*")
 
 
-def scan_licenses(files: DataFrame, key: str = "doc_id", text: str = "text", rarest: int = 6, fit: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, key: str = "doc_id", text: str = "text", rarest: int = 6) -> DataFrame:
     """One row per file: key, n_words, n_base, first_word, last_word, base_labels, labels and score.
 
     n_base counts the places of the naming phrases, first_word and last_word
     are the smallest and largest of them in words. ``labels`` adds the
-    licences whose notice holds at least ``fit`` of the weight of the file's
-    ``rarest`` licence words at matching positions, with the key phrase at its
-    place. ``score`` is that share for the best notice, and 1 where a naming
-    phrase stands. Files without any have empty labels and score 0; a NULL text
+    licences of all notices whose key phrase stands in the file. ``score`` is
+    the weight of a notice's ``rarest`` words that stand at their places around
+    it, as a share and for the best notice, and 1 where a naming phrase stands. Files without any have empty labels and score 0; a NULL text
     counts as an empty one, and repeated rows stay repeated.
     """
     phrases = sorted({*PHRASES, *(n.key_phrase for n in NOTICES)})
@@ -133,29 +137,22 @@ def scan_licenses(files: DataFrame, key: str = "doc_id", text: str = "text", rar
     rarity = spread.groupBy("word").agg(F.count("*").alias("files"))
     total = named.count()
     weight = {r.word: 1.0 + log(total / r.files) for r in rarity.collect()}
-    known = F.create_map(*[F.lit(x) for pair in (weight or {"": 0.0}).items() for x in pair])
-    ranked = F.transform(F.array_distinct("words.word"), lambda w: F.struct(F.element_at(known, w).alias("weight"), w.alias("word")))
-    looked_up = F.slice(F.sort_array(ranked, asc=False), 1, rarest)
-    postings = F.create_map(*[x for word in sorted({w for n in NOTICES for w in n.text.split()}) for x in (F.lit(word), _postings(word))])
+    entry = lambda posting: F.struct(*[F.lit(x).alias(name) for x, name in zip(posting, ("notice", "place", "share"))])
+    index = F.create_map(*[x for word, found in postings(weight, rarest).items() for x in (F.lit(word), F.array(*map(entry, found)))])
     hits = (
-        named.select("row", "phrases", "words", looked_up.alias("rare"))
-        .select("row", "phrases", "rare", F.explode("words").alias("at"))
-        .where(F.exists("rare", lambda r: r["word"] == F.col("at.word")))
-        .select(
-            "row", "phrases", F.aggregate("rare", F.lit(0.0), lambda sum, r: sum + r["weight"]).alias("whole"),
-            F.element_at(known, F.col("at.word")).alias("weight"), "at.place", F.explode(F.element_at(postings, F.col("at.word"))).alias("posting"),
-        )
+        named.select("row", "phrases", F.explode("words").alias("at"))
+        .select("row", "phrases", "at.place", F.explode(F.try_element_at(index, F.col("at.word"))).alias("posting"))
     )
     start = F.col("place") - F.col("posting.place")
     fits = hits.groupBy("row", F.col("posting.notice").alias("notice"), start.alias("start")).agg(
-        F.least(F.lit(1.0), F.sum("weight") / F.first("whole")).alias("share"), F.first("phrases").alias("phrases")
+        F.least(F.lit(1.0), F.sum("posting.share")).alias("share"), F.first("phrases").alias("phrases")
     )
     keyed = F.coalesce(*[
         F.when(F.col("notice") == i, F.array_contains(column[n.key_phrase], F.col("start") + _offset(n)))
         for i, n in enumerate(NOTICES)
     ])
     label = F.element_at(F.array(*[F.lit(n.label) for n in NOTICES]), F.col("notice") + 1)
-    added = fits.where((F.col("share") >= fit) & keyed).groupBy("row").agg(
+    added = fits.where(keyed).groupBy("row").agg(
         F.collect_set(label).alias("added"), F.max("share").alias("share")
     )
     labels = F.array_union("base", F.coalesce("added", F.array().cast("array<string>")))
