@@ -1,7 +1,8 @@
 """Benchmark passages inside training documents.
 
 For every benchmark item, windows of the item's own length slide over the
-places of a document that share a shingle with it. A window and an item become
+places of a document that share a shingle with it; a document shorter than the
+item is one window, compared at once. Elsewhere a window and an item become
 a candidate when their SimHash fingerprints agree in at least one block of
 bits; as there is one block more than bits may differ, no fingerprint within
 that radius is missed. Candidates are verified by the exact similarity of
@@ -116,7 +117,9 @@ class Index:
         item_words, fingerprint = self.items[item]
         length, best = len(item_words), None
         if length > len(words):
-            return None
+            score = self.similarity(words, item_words)
+            own = int.from_bytes(np.packbits(2 * _word_bits(words).sum(axis=0) > len(words)).tobytes(), "big")
+            return (0, len(words), (own ^ fingerprint).bit_count(), score) if score >= self.match.similarity else None
         after = 0
         for place in starts:
             first, last = max(after, place - length + 1, 0), min(place, len(words) - length)
