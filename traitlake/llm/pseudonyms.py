@@ -68,10 +68,32 @@ def luhn_digit(digits: str) -> str:
     return str(-(doubled + sum(int(d) for d in digits[-2::-2])) % 10)
 
 
+def _cards(pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    """Card numbers among groups of digits, which may also hold a security code or a date.
+
+    Every reading of 13 to 19 digits between separators is tried, the usual 16
+    first and then the longest, until the check digit fits.
+    """
+    for run in re.finditer(r"(?<![\w.+-])\d(?:[ -]?\d){12,}", text):
+        groups = [(run.start() + g.start(), run.start() + g.end()) for g in re.finditer(r"\d+", run[0])]
+        done = 0
+        for i, (start, _) in enumerate(groups):
+            if start < done:
+                continue
+            readings = [pattern.match(text, start, end) for _, end in groups[i : i + 19] if not text[end : end + 1].isalnum()]
+            fitting = []
+            for found in filter(None, readings):
+                digits = re.sub(r"\D", "", found[0])
+                if luhn_digit(digits[:-1]) == digits[-1]:
+                    fitting.append((len(digits) == 16, len(digits), found))
+            if fitting:
+                found = max(fitting, key=lambda f: f[:2])[2]
+                done = found.end()
+                yield found
+
+
 def _card(found: re.Match, key: bytes) -> str:
     digits = re.sub(r"\D", "", found[0])
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return found[0]
     body = permute_text(digits[:-1], key, "card")
     return _refill(found[0], body + luhn_digit(body))
 
@@ -125,13 +147,18 @@ def _email(found: re.Match, key: bytes) -> str:
     return permute_text(found[1], key, "email") + "@" + found[2]
 
 
+#: Phone numbers: country codes, an area code with two or three groups, and any grouping after a country code.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+NATIONAL = r"(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?"
+INTERNATIONAL = r"(?:[ .()-]{0,2}\d){7,14}"
+
 KINDS: dict[str, tuple[re.Pattern, Callable[[re.Match, bytes], str]]] = {
     "email": (re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"), _email),
     "iban": (re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _iban),
-    "card": (re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"), _card),
+    "card": (re.compile(r"\d(?:[ -]?\d){12,18}\Z"), _card),
     "address": (re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"), _address),
     "date": (re.compile(r"(?<![\w.-])(?:(\d{4})([-/.])(\d\d?)\2(\d\d?)|(\d\d?)([-/.])(\d\d?)\6(\d{4}))(?![\w-])"), _date),
-    "phone": (re.compile(r"(?<![\w.])(?:(?P<country>\+\d{1,3})[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?![\w-])"), _phone),
+    "phone": (re.compile(rf"(?<![\w.])(?P<country>\+{COUNTRY})?(?:(?(country)[ .-]?){NATIONAL}|(?(country){INTERNATIONAL}|(?!)))(?![\w-])"), _phone),
 }
 
 
@@ -153,7 +180,8 @@ def pseudonymise_text(text: str | None, key: bytes) -> tuple[str | None, dict[st
                 cut.append(piece)
                 continue
             at = 0
-            for found in pattern.finditer(piece) if kind != "email" or "@" in piece else ():
+            values = _cards(pattern, piece) if kind == "card" else pattern.finditer(piece)
+            for found in values if kind != "email" or "@" in piece else ():
                 new = replace(found, key)
                 if new != found[0]:
                     cut += [piece[at : found.start()], new]
