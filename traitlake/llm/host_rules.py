@@ -3,7 +3,8 @@
 Each document is measured against a few text rules. A host's failure rate per
 rule is then estimated over all its documents, shrunk towards the rate of all
 hosts by a beta prior fitted to the data, so that a host with two documents is
-not condemned by them. Documents of a condemned host are rejected with it.
+not condemned by them. Documents of a condemned host are rejected with it, and
+those that are full of symbols, too short or repetitive go on any host.
 """
 
 from __future__ import annotations
@@ -112,8 +113,8 @@ def host_rates(documents: DataFrame, host: str = "source", limits: Limits = Limi
 def judge(documents: DataFrame, hosts: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """``documents`` with ``base_failed`` (too few or mostly repeated words) and ``kept``.
 
-    ``kept`` is false when the document failed by itself or when its host's
-    rate exceeds the limit under any rule. Documents without a host are judged
+    ``kept`` is false when the document failed by itself, which too many
+    symbols count as too, or when its host's rate exceeds the limit under any rule. Documents without a host are judged
     by themselves alone.
     """
     fails = failures(limits)
@@ -125,7 +126,7 @@ def judge(documents: DataFrame, hosts: DataFrame, host: str = "source", limits:
     return (
         documents.join(rejected, host, "left")
         .withColumn("base_failed", base)
-        .withColumn("kept", ~base & (rate <= limits.host_rate))
+        .withColumn("kept", ~base & ~fails["symbols"] & (rate <= limits.host_rate))
     )
 
 
