@@ -57,24 +57,27 @@ class Index:
     match: Match
     shingles: dict[tuple[str, ...], list[int]] = field(default_factory=lambda: defaultdict(list))
     blocks: dict[tuple[int, int, int], list[int]] = field(default_factory=lambda: defaultdict(list))
-    items: dict[int, tuple[list[str], int]] = field(default_factory=dict)
+    items: list[int | None] = field(default_factory=list)
+    texts: list[tuple[list[str], int]] = field(default_factory=list)
     vocabulary: set[str] = field(default_factory=set)
     weights: dict[tuple[str, ...], float] = field(default_factory=dict)
     sizes: set[int] = field(default_factory=set)
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]], match: Match) -> Index:
+    def of(cls, items: list[tuple[int | None, str]], match: Match) -> Index:
         index = cls(match)
         for item, text in items:
             words = words_in(text)
             if words:
                 fingerprint = int.from_bytes(np.packbits(2 * _word_bits(words).sum(axis=0) > len(words)).tobytes(), "big")
-                index.items[item] = (words, fingerprint)
+                number = len(index.items)
+                index.items.append(item)
+                index.texts.append((words, fingerprint))
                 index.vocabulary.update(words)
                 for shingle in set(index.cut(words)):
-                    index.shingles[shingle].append(item)
+                    index.shingles[shingle].append(number)
                 for block, value in enumerate(index.split(fingerprint)):
-                    index.blocks[len(words), block, value].append(item)
+                    index.blocks[len(words), block, value].append(number)
         for shingle, holders in index.shingles.items():
             index.weights[shingle] = 1 + log(len(index.items) / len(holders))
             index.sizes.add(len(shingle))
@@ -111,10 +114,10 @@ class Index:
             best = self._best_window(words, item, starts)
             if best:
                 found.append((item, *best))
-        return sorted(found)
+        return [(self.items[number], *best) for number, *best in sorted(found)]
 
     def _best_window(self, words: list[str], item: int, starts: list[int]) -> tuple[int, int, int, float] | None:
-        item_words, fingerprint = self.items[item]
+        item_words, fingerprint = self.texts[item]
         length, best = len(item_words), None
         if length > len(words):
             score = self.similarity(words, item_words)
@@ -144,7 +147,7 @@ class Index:
 
 def benchmark_indexes(benchmark: DataFrame, match: Match = Match(), block_chars: int = 20_000_000) -> Iterator[Index]:
     """Indexes over blocks of the benchmark, each of about ``block_chars`` characters, one at a time."""
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
