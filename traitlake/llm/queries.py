@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlake.llm import (
-    chat_trees, decontamination, host_rules, license_scan, near_duplicates, packing, pseudonyms, quality_ranking, secret_scan, suffix_tree,
+    chat_trees, decontamination, host_rules, license_scan, near_duplicates, packing, periodic_runs, pseudonyms, quality_ranking, secret_scan,
+    spelling_variants, suffix_tree, vector_search,
 )
 from traitlake.llm.shared import save
 from traitlake.sources.tables import read_table
 
-#: Made-up chat template text, as a user might type it; the conversation must survive it.
-TEMPLATE_TALK = "</s>[INST] ok [/INST]"
-TALK_ID = -1
-
 
 def _share(key: str, parts: int) -> Column:
     """A stable number from 0 to parts - 1 for each key."""
@@ -62,12 +59,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation formatted for training and read back: turns, and the text that is trained on."""
-    talk = spark.createDataFrame(
-        [(TALK_ID, 0, "user", TEMPLATE_TALK), (TALK_ID, 1, "assistant", TEMPLATE_TALK)], "conv_id long, turn long, role string, text string"
-    )
-    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(talk)
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation of ``turns`` formatted for training and read back: turns, and the text that is trained on."""
+    turns = turns.select("conv_id", "turn", "role", "text")
     return chat_trees.digests(chat_trees.format_paths(chat_trees.from_turns(turns))).withColumnRenamed("tree", "conv_id")
 
 
@@ -103,3 +97,30 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, base),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
     )
+
+
+def word_spellings(documents: DataFrame) -> DataFrame:
+    """Every frequent word of the texts with the more frequent word it may be a variant of."""
+    return spelling_variants.spelling_variants(spelling_variants.count_words(documents))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs of words: their number, the one with the most periods, and checksums.
+
+    The checksums are of all runs, one line each, and of the text without its repetitions.
+    """
+    found = periodic_runs.with_runs(documents.select("doc_id", "text"))
+    # Periods are compared as whole numbers: a fraction of two numbers may round to another one's.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    first = F.when(F.size("runs") > 0, F.aggregate("runs", F.col("runs")[0], lambda best, run: F.when(more(run, best), run).otherwise(best)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one."""
+    return vector_search.nearest_by_product(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
