@@ -12,7 +12,7 @@ from traitlake.functions import dates, predicates, scoring
 from traitlake.operators import audit, clean, quality
 from traitlake.operators.dedup import first_copy
 from traitlake.plans import sqltext as S
-from traitlake.sources import bronze, storage, tables
+from traitlake.sources import bronze, compaction, storage, tables
 from traitlake.spec import BIG_FIVE, Questionnaire
 
 SOURCE_VIEW = "clean_responses"
@@ -377,3 +377,34 @@ BRONZE_MONTH_OVERWRITE_SQL = (
     "SELECT strftime(d, '%Y-%m') AS year_month, count(*) AS rows, "
     "max(loaded_at) AS last_loaded_at FROM c GROUP BY 1"
 )
+
+
+def compact_table(spark: SparkSession, path: str, schema: StructType, small: int = compaction.SMALL_FILE) -> DataFrame:
+    """Compact a Bronze table; per month its rows and checksum, and its files before and after.
+
+    The checksum covers the clean columns, as in :func:`bronze_month_checksums`.
+    """
+    files = lambda name: compaction.data_files(spark, path).groupBy("year_month").agg(F.count("*").alias(name))
+    # Kept aside, as the files it counts are about to be replaced.
+    before = storage.save(files("files_before"), "bronze_files")
+    compaction.compact(spark, path, schema, small)
+    stored = bronze.read_partitioned(spark, path, schema)
+    content = audit.content_checksum(stored, clean.clean_columns(BIG_FIVE), ("year_month",))
+    same_month = lambda other: content["year_month"].eqNullSafe(other["year_month"])
+    after = files("files_after")
+    return content.join(before, same_month(before)).join(after, same_month(after)).select(
+        content["year_month"], "rows", "checksum", "files_before", "files_after"
+    )
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw store into Bronze one calendar month of arrivals at a time, then merge the small files this leaves."""
+    path = storage.run_folder(spark, "bronze_compaction")
+    rows = clean.with_partition_key(clean.clean(tables.responses(spark, data_dir), keep=("loaded_at",)))
+    schema = rows.drop("loaded_at").schema
+    for batch in load_batches(rows, "month"):
+        bronze.write_partitioned(batch.drop("loaded_at"), path, "append")
+    return compact_table(spark, path, schema) if bronze.exists(spark, path) else spark.createDataFrame(
+        [], "year_month string, rows bigint, checksum decimal(38,0), files_before bigint, files_after bigint"
+    )
+

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: What a load does when its target exists, and Spark's name for it.
 SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
@@ -40,3 +40,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "traitlake", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def save(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result into a folder of its own and read it back, so that later steps don't compute it again."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
