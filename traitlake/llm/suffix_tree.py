@@ -33,6 +33,10 @@ from traitlake.llm.shared import save
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 FACTOR = np.uint64(0x9E3779B97F4A7C17)
 MOST_FILTER_BITS = 1 << 27
+#: Text that is split at once, and runs that a task holds before it sends their counts.
+TEXT_BYTES, MOST_HELD = 1 << 24, 1 << 23
+#: Tokens of all texts for each bucket of runs.
+BUCKET_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,49 +92,136 @@ def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def runs_of(texts: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray | None = None) -> DataFrame:
-    """(run): every run of a context and its next word in column ``text``, as often as it occurs.
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
-    Runs of which a part isn't ``frequent`` can't be so themselves and are left
-    out. With ``chosen``, only runs that pass it stay, and the columns
-    ``context`` and ``below`` (the run without its first word) are added.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, chosen))
-    names = ["run", "context", "below"][: 1 if chosen is None else 3]
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, chosen = shared.value
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of some megabytes of text, or of one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        end = max(int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + TEXT_BYTES, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """(kinds, codes): the symbols of column ``text``, many texts a row, as places in a list of those that occur."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols, _, place = symbols_of(batch["text"])
-            run = symbols
-            for _ in range(context_words):
-                below, run = run, longer(run, symbols)
-            at = np.flatnonzero(place >= context_words)
-            at = at[passes(frequent, below[at])]
-            at = at[passes(frequent, below[at - 1])]
-            if chosen is not None:
-                at = at[passes(chosen, run[at])]
-            columns = (run[at], below[at - 1], below[at])
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c, _ in zip(columns, names)], names=names)
+            for part in small_parts(batch):
+                coded = pa.array(symbols_of(part["text"])[0]).dictionary_encode()
+                row = planes(coded.dictionary.to_numpy()), planes(coded.indices.to_numpy().astype(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["kinds", "codes"])
+
+    return texts.select("text").mapInArrow(code, "kinds binary, codes binary")
 
-    return texts.select("text").mapInArrow(find, ", ".join(f"{name} long" for name in names))
 
+def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The symbols of each row of :func:`coded_texts`."""
+    for batch in batches:
+        for kinds, codes in zip(batch["kinds"], batch["codes"]):
+            yield from_planes(kinds.as_py(), np.uint64)[from_planes(codes.as_py(), np.uint32)]
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(run, n): every word of column ``text`` and the texts' ends, with their occurrences."""
+
+def count_words(coded: DataFrame) -> DataFrame:
+    """(run, n): every word of the coded texts and the texts' ends, with their occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = np.unique(symbols_of(batch["text"])[0], return_counts=True)
+        for symbols in decoded(batches):
+            words, counts = np.unique(symbols, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["run", "n"])
 
-    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return coded.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
 
+def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run, context, below) of every run of a context and its next word whose two parts are ``frequent``.
 
-def grow(texts: DataFrame, words: DataFrame, shape: Shape) -> Iterator[DataFrame]:
+    ``below`` is the run without its first word. A run with a rarer part can't be frequent itself.
+    """
+    run, inside, ends = symbols, np.ones(len(symbols), bool), symbols == END
+    inside[:context_words] = False
+    for back in range(1, context_words + 1):
+        below, run = run, longer(run, symbols)
+        # No run reaches over the end of the text before.
+        inside[back:] &= ~ends[:-back]
+    at = np.flatnonzero(inside)
+    at = at[passes(frequent, below[at])]
+    at = at[passes(frequent, below[at - 1])]
+    return run[at], below[at - 1], below[at]
+
+
+def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least: int, tokens: int) -> DataFrame:
+    """(run, n): the runs of a context and its next word that occur ``least`` times or more.
+
+    Most runs are rare, so they travel as packed lists: each task sends the
+    runs it has, sorted and with their counts, in buckets by hash. There are as
+    many buckets as keep each one small.
+    """
+    shared = coded.sparkSession.sparkContext.broadcast(frequent)
+    bits = max((tokens // BUCKET_TOKENS).bit_length(), 4)
+
+    def pack(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        buckets = (runs >> np.uint64(64 - bits)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        parts = zip(np.split(runs, starts[1:]), np.split(counts.astype(np.uint32), starts[1:]))
+        lists = [(planes(np.diff(r, prepend=np.uint64(0))), planes(c)) for r, c in parts]
+        columns = [pa.array(buckets[starts]), *(pa.array(part, pa.binary()) for part in zip(*lists))]
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "runs", "counts"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for symbols in decoded(batches):
+            waiting.append(frequent_runs(symbols, context_words, shared.value)[0])
+            if sum(map(len, waiting)) > MOST_HELD:
+                yield pack(waiting)
+                waiting = []
+        if any(map(len, waiting)):
+            yield pack(waiting)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        runs = np.concatenate([np.cumsum(from_planes(r.as_py(), np.uint64), dtype=np.uint64) for r in bucket["runs"]])
+        counts = np.concatenate([from_planes(c.as_py(), np.uint32) for c in bucket["counts"]])
+        order = np.argsort(runs)
+        runs = runs[order]
+        first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+        sums = np.add.reduceat(counts[order], first, dtype=np.int64)
+        kept = sums >= least
+        return pa.table({"run": runs[first][kept].view(np.int64), "n": sums[kept]})
+
+    packed = coded.mapInArrow(find, "bucket long, runs binary, counts binary")
+    return packed.groupBy("bucket").applyInArrow(add_up, "run long, n long")
+
+
+def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray) -> DataFrame:
+    """(run, context, below) for the runs that pass ``chosen``, once each."""
+    shared = coded.sparkSession.sparkContext.broadcast((frequent, chosen))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, chosen = shared.value
+        for symbols in decoded(batches):
+            found = frequent_runs(symbols, context_words, frequent)
+            at = np.flatnonzero(passes(chosen, found[0]))
+            at = at[np.unique(found[0][at], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(part[at].view(np.int64)) for part in found], names=["run", "context", "below"])
+
+    return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
+
+
+def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape) -> Iterator[DataFrame]:
     """(run, n, score) of all kept contexts and their next words, one length after the other.
 
-    ``words`` has the columns run, n and share for every single word.
+    ``words`` has the columns run, n and share for every single word of the
+    coded texts, and ``tokens`` is how many words they have.
     """
     weight, lower = shape.smoothing, words
     n, before, whole, known = map(F.col, ("n", "before", "whole", "known"))
@@ -140,8 +231,8 @@ def grow(texts: DataFrame, words: DataFrame, shape: Shape) -> Iterator[DataFrame
             return
         shares = lower.select(F.col("run").alias("below"), F.col("share").alias("before"))
         # Most runs occur once: they are counted by hash alone, and only frequent ones are taken apart.
-        counts = save(runs_of(texts, length, frequent).groupBy("run").agg(F.count("*").alias("n")).where(n >= shape.least), "run_counts")
-        parts = runs_of(texts, length, frequent, hash_filter(counts)).distinct()
+        counts = save(count_runs(coded, length, frequent, shape.least, tokens), "run_counts")
+        parts = parts_of_runs(coded, length, frequent, hash_filter(counts))
         nexts = save(counts.join(parts, "run").join(shares, "below").drop("below"), "next_words")
         # How well a context predicts each occurrence when it is left out of the counts, against the suffix.
         fit = n * F.log((n - 1 + weight * before) / before)
@@ -179,8 +270,8 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
     kind = rows.schema["key"].dataType.simpleString()
-    texts = rows.where("train")
-    counts = save(count_words(texts), "word_counts")
+    coded = save(coded_texts(rows.where("train")), "coded_texts")
+    counts = save(count_words(coded), "word_counts")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
     tokens, kinds = sums.tokens, sums.kinds
     unseen = (shape.set_aside * kinds + 1) / (tokens + 1)
@@ -190,7 +281,7 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     words = counts.withColumn("share", (n - shape.set_aside) / (tokens + 1))
     # Relative to an unseen word, which every word is until it is found.
     single = words.select("run", "n", F.lit(1).alias("known"), F.log10((n + 0.1) / 0.1).alias("base"), F.log10(F.col("share") / unseen).alias("score"))
-    parts = [p.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score") for p in grow(texts, words, shape)]
+    parts = [p.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score") for p in grow(coded, words, tokens, shape)]
     values = save(
         reduce(DataFrame.union, parts, single).groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "score")]),
         "run_values",
@@ -204,7 +295,7 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (runs, *gains), others = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_parts(whole)):
             symbols, owner, place = symbols_of(batch["text"])
             size = np.bincount(owner, minlength=batch.num_rows)
             sums = [np.zeros(len(size)), size * unseen_base, size * log10(unseen)]
