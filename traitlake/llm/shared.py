@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlake.sources import storage
@@ -22,6 +22,27 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one run that go when it needs them no more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.tables = spark, storage.run_folder(spark, job), 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """As :func:`save`, until :meth:`close`."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Delete the tables, and let Spark find the shuffle files that nothing uses any more."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        jvm.System.gc()
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, separated by white space; none for an empty or NULL text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")

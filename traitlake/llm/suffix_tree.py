@@ -24,17 +24,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitlake.llm.shared import save
+from traitlake.llm.shared import Scratch, save
 
 #: The symbol after a text's last word; no word holds white space.
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 FACTOR = np.uint64(0x9E3779B97F4A7C17)
-MOST_FILTER_BITS = 1 << 27
+MOST_FILTER_BITS, FILTER_SHIFTS = 1 << 27, (0, 27, 37)
 #: Text that is split at once, and runs that a task holds before it sends their counts.
 TEXT_BYTES, MOST_HELD = 1 << 24, 1 << 23
+#: Runs whose values a task looks up itself.
+MOST_COMMON = 1 << 21
 #: Tokens of all texts for each bucket of runs.
 BUCKET_TOKENS = 1 << 20
 
@@ -78,18 +80,24 @@ def longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 
 def hash_filter(runs: DataFrame) -> np.ndarray:
-    """A bit for each remainder of the hashes in column ``run``. Its size is bounded; it passes too much, never too little."""
+    """Bits for parts of the hashes in column ``run``. Their number is bounded; a run passes if all of its bits are set."""
     size = min(MOST_FILTER_BITS, 1 << (16 * runs.count() + 64).bit_length())
-    slot = F.col("run").bitwiseAND(size - 1)
-    words = runs.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(run & 63 AS INT)))").alias("bits")).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return bits.view(np.uint8)
+    slots = F.explode(F.array(*[F.shiftrightunsigned("run", shift).bitwiseAND(size - 1) for shift in FILTER_SHIFTS]))
+    bits = F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")
+    words = runs.select(slots.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(bits).toArrow()
+    result = np.zeros(size // 64, np.int64)
+    result[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return result.view(np.uint8)
 
 
 def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    slot = (runs & np.uint64(8 * len(bits) - 1)).view(np.int64)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    """Whether each run may be one of those that set ``bits``."""
+    result, left = np.zeros(len(runs), bool), np.arange(len(runs))
+    for shift in FILTER_SHIFTS:
+        slot = (runs[left] >> np.uint64(shift) & np.uint64(8 * len(bits) - 1)).view(np.int64)
+        left = left[(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)]
+    result[left] = True
+    return result
 
 
 def planes(numbers: np.ndarray) -> bytes:
@@ -217,7 +225,7 @@ def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, ch
     return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
 
 
-def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape) -> Iterator[DataFrame]:
+def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch: Scratch) -> Iterator[DataFrame]:
     """(run, n, score) of all kept contexts and their next words, one length after the other.
 
     ``words`` has the columns run, n and share for every single word of the
@@ -231,26 +239,24 @@ def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape) -> Itera
             return
         shares = lower.select(F.col("run").alias("below"), F.col("share").alias("before"))
         # Most runs occur once: they are counted by hash alone, and only frequent ones are taken apart.
-        counts = save(count_runs(coded, length, frequent, shape.least, tokens), "run_counts")
+        counts = scratch.save(count_runs(coded, length, frequent, shape.least, tokens))
         parts = parts_of_runs(coded, length, frequent, hash_filter(counts))
-        nexts = save(counts.join(parts, "run").join(shares, "below").drop("below"), "next_words")
+        nexts = scratch.save(counts.join(parts, "run").join(shares, "below").drop("below"))
         # How well a context predicts each occurrence when it is left out of the counts, against the suffix.
         fit = n * F.log((n - 1 + weight * before) / before)
         sums = nexts.groupBy("context").agg(F.sum("n").alias("known"), F.sum("before").alias("before"), F.sum(fit).alias("fit"))
         rest = F.greatest(1 - (known + weight * before) / (whole + weight), F.lit(1e-12)) / F.greatest(1 - before, F.lit(1e-12))
-        kept = save(
+        kept = scratch.save(
             sums.join(lower.select(F.col("run").alias("context"), n.alias("whole")), "context")
             .withColumn("rest", rest)
             .where((whole - known) * F.log("rest") + F.col("fit") - known * F.log(whole - 1 + weight) > 0)
-            .select("context", "whole", "rest"),
-            "contexts",
+            .select("context", "whole", "rest")
         )
         share = (n + weight * before) / (whole + weight)
-        lower = save(
+        lower = scratch.save(
             nexts.join(kept, "context", "left").select(
                 "run", "n", F.coalesce(share, before).alias("share"), F.log10(share / before / F.col("rest")).alias("score")
-            ),
-            "next_word_shares",
+            )
         )
         yield lower.where("score IS NOT NULL").select("run", "n", "score")
         yield kept.select(F.col("context").alias("run"), whole.alias("n"), F.log10("rest").alias("score"))
@@ -270,8 +276,9 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
     kind = rows.schema["key"].dataType.simpleString()
-    coded = save(coded_texts(rows.where("train")), "coded_texts")
-    counts = save(count_words(coded), "word_counts")
+    scratch = Scratch(documents.sparkSession, "suffix_tree")
+    coded = scratch.save(coded_texts(rows.where("train")))
+    counts = scratch.save(count_words(coded))
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
     tokens, kinds = sums.tokens, sums.kinds
     unseen = (shape.set_aside * kinds + 1) / (tokens + 1)
@@ -281,20 +288,24 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     words = counts.withColumn("share", (n - shape.set_aside) / (tokens + 1))
     # Relative to an unseen word, which every word is until it is found.
     single = words.select("run", "n", F.lit(1).alias("known"), F.log10((n + 0.1) / 0.1).alias("base"), F.log10(F.col("share") / unseen).alias("score"))
-    parts = [p.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score") for p in grow(coded, words, tokens, shape)]
+    parts = [p.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score") for p in grow(coded, words, tokens, shape, scratch)]
     values = save(
         reduce(DataFrame.union, parts, single).groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "score")]),
         "run_values",
     )
-    # At most a million runs of each length.
-    often = n >= 1e-6 * tokens
-    common = values.where(often).toArrow()
+    del coded, counts, words, single, parts
+    scratch.close()
+    # The most frequent runs, as many as a task can hold.
+    sizes = values.groupBy("n").agg(F.count("*").alias("runs"))
+    rarer = sizes.select("n", F.sum("runs").over(Window.orderBy(F.desc("n"))).alias("runs")).where(F.col("runs") > MOST_COMMON)
+    least = (rarer.agg(F.max("n")).first()[0] or 0) + 1
+    common = values.where(n >= least).toArrow()
     order = np.argsort(common["run"].to_numpy().view(np.uint64))
     found = [common["run"].to_numpy().view(np.uint64)[order], *(common[c].to_numpy()[order] for c in ("known", "base", "score"))]
-    shared = documents.sparkSession.sparkContext.broadcast((found, hash_filter(values.where(~often))))
+    shared = documents.sparkSession.sparkContext.broadcast((found, hash_filter(values)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (runs, *gains), others = shared.value
+        (runs, *gains), known = shared.value
         for batch in (part for whole in batches for part in small_parts(whole)):
             symbols, owner, place = symbols_of(batch["text"])
             size = np.bincount(owner, minlength=batch.num_rows)
@@ -302,12 +313,12 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
             run, left = symbols, []
             for length in range(1, shape.depth + 2):
                 at = np.flatnonzero(place >= length - 1)
+                at = at[passes(known, run[at])]
                 spot = np.minimum(np.searchsorted(runs, run[at]), max(len(runs) - 1, 0))
                 hit = runs[spot] == run[at] if len(runs) else np.zeros(len(at), bool)
                 for total, gain in zip(sums, gains):
                     total += np.bincount(owner[at[hit]], gain[spot[hit]], len(size))
                 at = at[~hit]
-                at = at[passes(others, run[at])]
                 left.append((owner[at], run[at]))
                 run = longer(run, symbols)
             owners, rest = map(np.concatenate, zip(*left))
@@ -323,10 +334,9 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
         .withColumn("row", F.monotonically_increasing_id()),
         "text_scores",
     )
-    joined = scored.select("row", F.explode("runs").alias("run")).join(values, "run").select(
-        "row", F.lit(None).cast(kind).alias("key"), F.lit(0).cast("long").alias("n_tokens"), F.col("known").alias("n_known"),
-        F.col("base").alias("base_score"), "score",
-    )
-    sums = ("n_tokens", "n_known", "base_score", "score")
-    whole = scored.drop("runs").unionByName(joined).groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in sums])
+    sums = ("n_known", "base_score", "score")
+    found = scored.select("row", F.explode("runs").alias("run")).join(values.select("run", "known", "base", F.col("score").alias("gain")), "run")
+    gains = found.groupBy("row").agg(*[F.sum(c).alias(f"{name}_found") for c, name in zip(("known", "base", "gain"), sums)])
+    whole = scored.drop("runs").join(gains, "row", "left").withColumnRenamed("key", key)
+    whole = whole.withColumns({name: F.col(name) + F.coalesce(f"{name}_found", F.lit(0)) for name in sums})
     return whole.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
