@@ -34,9 +34,9 @@ END = np.uint64(xxhash.xxh64_intdigest(b" "))
 FACTOR = np.uint64(0x9E3779B97F4A7C17)
 MOST_FILTER_BITS, FILTER_SHIFTS = 1 << 27, (0, 27, 37)
 #: Text that is split at once, and runs that a task holds before it sends their counts.
-TEXT_BYTES, MOST_HELD = 1 << 24, 1 << 23
+TEXT_BYTES, MOST_HELD = 1 << 22, 1 << 21
 #: Runs whose values a task looks up itself.
-MOST_COMMON = 1 << 21
+MOST_COMMON = 1 << 20
 #: Tokens of all texts for each bucket of runs.
 BUCKET_TOKENS = 1 << 20
 
