@@ -33,14 +33,14 @@ class Scratch:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         df.write.parquet(path)
+        # Spark deletes a step's shuffle files once the driver has collected its plan.
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
-        """Delete the tables, and let Spark find the shuffle files that nothing uses any more."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.folder)
+        """Delete the tables."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        jvm.System.gc()
 
 
 def words_of(text: Column) -> Column:
