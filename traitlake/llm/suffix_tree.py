@@ -34,7 +34,7 @@ END = np.uint64(xxhash.xxh64_intdigest(b" "))
 FACTOR = np.uint64(0x9E3779B97F4A7C17)
 MOST_FILTER_BITS, FILTER_SHIFTS = 1 << 27, (0, 27, 37)
 #: Text that is split at once, and runs that a task holds before it sends their counts.
-TEXT_BYTES, MOST_HELD = 1 << 22, 1 << 20
+TEXT_BYTES, MOST_HELD = 1 << 21, 1 << 19
 #: Runs whose values a task looks up itself.
 MOST_COMMON = 1 << 20
 #: Tokens of all texts for each bucket of runs.
@@ -216,14 +216,10 @@ def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, ch
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, chosen = shared.value
-        sent = np.array([], np.uint64)
         for symbols in decoded(batches):
             found = frequent_runs(symbols, context_words, frequent)
             at = np.flatnonzero(passes(chosen, found[0]))
-            runs, first = np.unique(found[0][at], return_index=True)
-            new = ~np.isin(runs, sent, assume_unique=True)
-            sent = np.concatenate([sent if len(sent) < MOST_HELD else sent[:0], runs[new]])
-            at = at[first[new]]
+            at = at[np.unique(found[0][at], return_index=True)[1]]
             yield pa.RecordBatch.from_arrays([pa.array(part[at].view(np.int64)) for part in found], names=["run", "context", "below"])
 
     return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
