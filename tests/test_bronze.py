@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame, valid_row
 from traitlake.operators import quality
 from traitlake.plans import bronze_jobs
-from traitlake.sources import bronze
+from traitlake.sources import bronze, storage
 
 TS = "2024-01-01T00:00:00Z"
 
@@ -49,6 +49,9 @@ def test_failed_gate_leaves_earlier_output_untouched(spark, tmp_path):
         bronze_jobs.extract(bad, path, "2024-02-01T00:00:00Z", quality.GateRules(min_rows=1))
     assert sorted(os.listdir(path)) == before
     assert bronze.read_manifest(spark, path)["ingestion_ts"] == TS
+    # Neither run leaves its copy of the rows behind.
+    shared = os.path.join(storage.shared_root(spark).removeprefix("file:"), "traitlake")
+    assert not [f for f in os.listdir(shared) if f.startswith("bronze_input")]
 
 
 def test_month_range_reads_only_months_in_range(spark, tmp_path):

@@ -86,23 +86,22 @@ def extract_clean(
 ) -> DataFrame:
     """Stamp rows that are clean already, gate, overwrite the month folders, verify, write the manifest.
 
-    The rows are read once and stored in the shared folder, so gate and table
-    see the same ones even if the source changes meanwhile. One aggregate feeds both the gate and the manifest. The gate raises
+    The rows are read once and kept in the shared folder until the job ends, so
+    gate and table see the same ones even if the source changes meanwhile. One
+    aggregate feeds both the gate and the manifest. The gate raises
     :class:`~traitlake.operators.quality.QualityGateError` before any write,
     so a failed run leaves earlier output untouched. The manifest is written
     only after the read-back matched. Returns the manifest as one row.
     """
     spark = rows.sparkSession
     stamped = clean.with_partition_key(rows, ingestion_ts)
-    snapshot = storage.run_folder(spark, "bronze_input")
-    stamped.write.parquet(snapshot)
-    df = spark.read.schema(stamped.schema).parquet(snapshot)
-    stats_df = quality.gate_stats(df, spec, rules)
-    stats = stats_df.first()
-    one_row = spark.createDataFrame([stats], stats_df.schema)
-    report = quality.report_from_stats(one_row, len(df.columns), rules).collect()
-    quality.enforce(report)
-    bronze.write_partitioned(df, path, "overwrite")
+    with storage.temporary(stamped, "bronze_input") as df:
+        stats_df = quality.gate_stats(df, spec, rules)
+        stats = stats_df.first()
+        one_row = spark.createDataFrame([stats], stats_df.schema)
+        report = quality.report_from_stats(one_row, len(df.columns), rules).collect()
+        quality.enforce(report)
+        bronze.write_partitioned(df, path, "overwrite")
     verify_read_back(spark, path, stats["rows"], len(df.columns), df.schema)
     manifest = {
         "ingestion_ts": ingestion_ts,

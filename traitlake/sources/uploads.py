@@ -136,9 +136,15 @@ def unquote(c: Column) -> Column:
     return F.when(quoted, F.substring(c, F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
+def _number(c: Column) -> Column:
+    """A plain decimal number; Spark's cast alone would also take '5d' or '0x1p3'."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def _bigint(c: Column) -> Column:
-    d = c.try_cast("double")
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.cast("bigint"))
+    """A whole number in any notation, exact to the last digit."""
+    d = F.when(c.rlike(NUMBER), c.try_cast("decimal(38,18)"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def _timestamp(c: Column) -> Column:
@@ -184,12 +190,12 @@ def typed_rows(
         elif c == "country":
             meta.append(F.col(c))
         else:
-            meta.append(F.col(c).try_cast("double").alias(c))
+            meta.append(_number(F.col(c)).alias(c))
     return present.select(
         "file_name",
         "line_no",
-        F.array(*[F.col(c).try_cast("double") for c in spec.items]).alias("answers"),
-        F.array(*[F.col(c).try_cast("double") for c in spec.timings]).alias("timings"),
+        F.array(*[_number(F.col(c)) for c in spec.items]).alias("answers"),
+        F.array(*[_number(F.col(c)) for c in spec.timings]).alias("timings"),
         *meta,
     )
 
