@@ -145,3 +145,10 @@ def test_uploads_reach_bronze_once(spark, tmp_path):
     assert spark.read.parquet(bronze).count() == 2
     assert [r.line_no for r in spark.read.parquet(str(tmp_path / "one" / "invalid")).collect()] == [5]
     assert [r.line_no for r in spark.read.parquet(str(tmp_path / "one" / "malformed")).collect()] == [6]
+
+
+def test_only_plain_numbers_are_read(spark):
+    rows = [line(COLS, EXT1="5d", EXT2="0x1p3", EXT3="1e0", screenw="12f", IPC="9007199254740993"), line(COLS, IPC="1.0"), line(COLS, IPC="1.5")]
+    odd, whole, part = uploads.typed_rows(lines_frame(spark, {"a": ["\t".join(COLS), *rows]})).orderBy("line_no").collect()
+    assert odd.answers[:4] == [None, None, 1.0, 3.0] and odd.screenw is None
+    assert (odd.IPC, whole.IPC, part.IPC) == (9007199254740993, 1, None)

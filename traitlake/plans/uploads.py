@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from traitlake.operators import audit, clean
 from traitlake.plans import bronze_jobs
-from traitlake.sources import bronze, storage, tables, uploads
+from traitlake.sources import bronze, records, storage, tables, uploads
 from traitlake.spec import BIG_FIVE, RAW_META_COLUMNS, raw_columns
 
 
@@ -66,6 +66,23 @@ def load_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: str
     return spark.read.parquet(raw_path)
 
 
+def load_records(lines: DataFrame, raw_path: str, quarantine_path: str, block_lines: int = records.BLOCK_LINES) -> DataFrame:
+    """Parse upload files with quoted remarks, write the typed submissions to a new raw table
+    and the malformed records, with their first line and the reason, to a new quarantine
+    table. Returns the raw table."""
+    spark = lines.sparkSession
+    found = storage.save(records.classified_records(lines, block_lines), "upload_fields")
+    found.where("reason IS NOT NULL").select("file_name", "line_no", "line_count", "reason").write.parquet(quarantine_path)
+    records.typed_records(found).write.parquet(raw_path)
+    return spark.read.parquet(raw_path)
+
+
+def upload_remark_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions with free-text remarks that run over several lines, loaded whole."""
+    base = storage.run_folder(spark, "upload_remarks")
+    return load_records(tables.read_table(spark, data_dir, "remark_lines"), f"{base}/raw", f"{base}/quarantine")
+
+
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every upload file, judged over all its data lines."""
     return uploads.column_types(tables.response_lines(spark, data_dir))

@@ -74,14 +74,15 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_name", "line_no", F.when(marked_first, F.concat(F.lit(BOM), "line")).otherwise(F.col("line")).alias("line"))
 
 
-def _strip_cr(c: Column) -> Column:
+def strip_cr(c: Column) -> Column:
+    """The text without one carriage return at its end."""
     return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def normalized(lines: DataFrame) -> DataFrame:
     """Lines without one trailing CR; line 1 also without a leading BOM; ``had_bom`` flag."""
     first = F.col("line_no") == 1
-    out = lines.select("file_name", "line_no", _strip_cr(F.col("line")).alias("line"))
+    out = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("line"))
     return out.select(
         "file_name",
         "line_no",
@@ -174,12 +175,20 @@ def typed_rows(
         *[F.when(F.col(_pos(c)) > 0, F.try_element_at("fields", F.col(_pos(c)))).alias(c) for c in cols],
     )
     unquoted = bound.select("file_name", "line_no", *[unquote(F.col(c)).alias(c) for c in cols])
+    return typed_values(unquoted, ("file_name", "line_no"), spec, tokens, keep_na_country)
+
+
+def typed_values(
+    values: DataFrame, keep: tuple[str, ...], spec: Questionnaire, tokens: tuple[str, ...], keep_na_country: bool
+) -> DataFrame:
+    """Submissions whose columns are texts, typed as in :func:`typed_rows`; the columns ``keep`` stay in front."""
+    cols = raw_columns(spec)
 
     def tokens_for(c):
         return [t for t in tokens if not (keep_na_country and c == "country" and t == "NA")]
 
-    present = unquoted.select(
-        "file_name", "line_no", *[F.when(~F.col(c).isin(*tokens_for(c)), F.col(c)).alias(c) for c in cols]
+    present = values.select(
+        *keep, *[F.when(~F.col(c).isin(*tokens_for(c)), F.col(c)).alias(c) for c in cols]
     )
     meta = []
     for c in RAW_META_COLUMNS:
@@ -192,8 +201,7 @@ def typed_rows(
         else:
             meta.append(_number(F.col(c)).alias(c))
     return present.select(
-        "file_name",
-        "line_no",
+        *keep,
         F.array(*[_number(F.col(c)) for c in spec.items]).alias("answers"),
         F.array(*[_number(F.col(c)) for c in spec.timings]).alias("timings"),
         *meta,
