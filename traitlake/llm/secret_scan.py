@@ -11,6 +11,7 @@ point to, so intersecting them needs no shuffle.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as node
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from traitlake.llm.shared import computed_once
 
+#: Lists are built in blocks of so many elements, since appending one copies the list.
+BLOCK = 500
 #: A part of an expression is spelled out in at most so many ways.
 MAX_SPELLINGS = 64
 
@@ -47,8 +50,11 @@ RULES = (
 )
 
 
+SPAN = "struct<start: int, rank: int, end: int, kind: string>"
+
+
 def _no_spans() -> Column:
-    return F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
+    return F.array().cast(f"array<{SPAN}>")
 
 
 def _spellings(parsed) -> set[str] | None:
@@ -96,6 +102,29 @@ def _may_match(postings: Column, rule: Rule) -> Column:
     )
 
 
+def _running(items: Column, begin: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` makes of each item, given the state that the item before left; NULLs are left out.
+
+    ``step`` returns the next state and a result of type ``kind``.
+    """
+    none = lambda of: F.array().cast(f"array<{of}>").alias("out")
+
+    def add(done: Column, item: Column) -> Column:
+        state, out = step(done["state"], item)
+        return F.struct(state.alias("state"), F.array_append(done["out"], out).alias("out"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        part = F.aggregate(block, F.struct(done["state"].alias("state"), none(kind)), add)
+        return once(part, lambda p: F.struct(p["state"].alias("state"), F.array_append(done["out"], p["out"]).alias("out")))
+
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    blocks = lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK).cast("int")), lambda i: F.slice(all_items, i * BLOCK + 1, BLOCK)
+    )
+    start = F.struct(begin.alias("state"), none(f"array<{kind}>"))
+    return F.array_compact(F.flatten(F.aggregate(once(items, blocks), start, add_block, lambda done: done["out"])))
+
+
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's matches from left to right, those with too short a secret left out."""
     pattern = F.lit(rule.pattern)
@@ -105,16 +134,13 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"),
     )
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        long_enough = F.length(piece["secret"]) >= rule.least
-        spans = F.when(long_enough, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.when(F.length(piece["secret"]) >= rule.least, span)
 
-    none = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-    return F.aggregate(pieces, none, step, lambda done: done["spans"])
+    return _running(pieces, F.lit(0), step, SPAN)
 
 
 def with_secrets(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -140,15 +166,23 @@ def with_secrets(documents: DataFrame, text: str = "text", rules: tuple[Rule, ..
 
 def masked(text: str = "text", secrets: str = "secrets", mask: str = "[SECRET]") -> Column:
     """The text with each secret, or run of overlapping ones, replaced by ``mask``."""
-    return F.expr(f"""
-        CASE WHEN size({secrets}) > 0 THEN aggregate(
-          {secrets}, struct('' AS done, 0 AS at),
-          (part, s) -> struct(
-            CASE WHEN s.start >= part.at
-              THEN concat(part.done, substring({text}, part.at + 1, s.start - part.at), '{mask}') ELSE part.done END AS done,
-            greatest(part.at, s.end) AS at),
-          part -> concat(part.done, substring({text}, part.at + 1)))
-        ELSE {text} END""")
+
+    def step(covered: Column, secret: Column) -> tuple[Column, Column]:
+        gap = F.struct(covered.alias("start"), secret["start"].alias("end"))
+        return F.greatest(covered, secret["end"]), F.when(secret["start"] >= covered, gap)
+
+    def replaced(body: Column) -> Column:
+        # Every character takes four bytes here, so a piece is found without reading what comes before it. The
+        # letter in front keeps a piece's first character from being taken for a byte-order mark.
+        piece = lambda start, size: F.substring(
+            F.decode(F.concat(F.lit(b"\0\0\0x"), F.substring(body, 4 * start + 1, 4 * size)), "UTF-32"), F.lit(2), size
+        )
+        gaps = _running(F.col(secrets), F.lit(0), step, "struct<start: int, end: int>")
+        before = F.transform(gaps, lambda gap: F.concat(piece(gap["start"], gap["end"] - gap["start"]), F.lit(mask)))
+        last = F.array_max(F.transform(secrets, lambda s: s["end"]))
+        return F.array_join(F.array_append(before, piece(last, F.length(text) - last)), "")
+
+    return F.when(F.size(secrets) > 0, F.transform(F.array(F.encode(text, "UTF-32")), replaced)[0]).otherwise(F.col(text))
 
 
 def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
