@@ -167,24 +167,36 @@ def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray)
     return run[at], below[at - 1], below[at]
 
 
-def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least: int, tokens: int) -> DataFrame:
+def in_buckets(bits: int, runs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Distinct ``runs`` in rising order, and the values of each, as packed lists: one row for each bucket of hashes."""
+    buckets = (runs >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    lists = {"runs": [planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(runs, starts[1:])]}
+    lists |= {name: [planes(part) for part in np.split(values, starts[1:])] for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({"bucket": buckets[starts]} | {name: pa.array(parts, pa.binary()) for name, parts in lists.items()})
+
+
+def runs_of(bucket: pa.Table) -> np.ndarray:
+    """The runs of all lists of a bucket."""
+    return np.concatenate([np.cumsum(from_planes(runs.as_py(), np.uint64), dtype=np.uint64) for runs in bucket["runs"]])
+
+
+def values_of(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all lists of a bucket, in the order of :func:`runs_of`."""
+    return np.concatenate([from_planes(values.as_py(), kind) for values in column])
+
+
+def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least: int, bits: int) -> DataFrame:
     """(run, n): the runs of a context and its next word that occur ``least`` times or more.
 
     Most runs are rare, so they travel as packed lists: each task sends the
-    runs it has, sorted and with their counts, in buckets by hash. There are as
-    many buckets as keep each one small.
+    runs it has, sorted and with their counts, in 2 ** ``bits`` buckets by hash.
     """
     shared = coded.sparkSession.sparkContext.broadcast(frequent)
-    bits = max((tokens // BUCKET_TOKENS).bit_length(), 4)
 
     def pack(waiting: list[np.ndarray]) -> pa.RecordBatch:
         runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        buckets = (runs >> np.uint64(64 - bits)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        parts = zip(np.split(runs, starts[1:]), np.split(counts.astype(np.uint32), starts[1:]))
-        lists = [(planes(np.diff(r, prepend=np.uint64(0))), planes(c)) for r, c in parts]
-        columns = [pa.array(buckets[starts]), *(pa.array(part, pa.binary()) for part in zip(*lists))]
-        return pa.RecordBatch.from_arrays(columns, names=["bucket", "runs", "counts"])
+        return in_buckets(bits, runs, counts=counts.astype(np.uint32))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -197,8 +209,7 @@ def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least
             yield pack(waiting)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        runs = np.concatenate([np.cumsum(from_planes(r.as_py(), np.uint64), dtype=np.uint64) for r in bucket["runs"]])
-        counts = np.concatenate([from_planes(c.as_py(), np.uint32) for c in bucket["counts"]])
+        runs, counts = runs_of(bucket), values_of(bucket["counts"], np.uint32)
         order = np.argsort(runs)
         runs = runs[order]
         first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
@@ -210,19 +221,38 @@ def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least
     return packed.groupBy("bucket").applyInArrow(add_up, "run long, n long")
 
 
-def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray) -> DataFrame:
-    """(run, context, below) for the runs that pass ``chosen``, once each."""
+def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray, bits: int) -> DataFrame:
+    """(run, context, below) for the runs that pass ``chosen``, once each; they travel as in :func:`count_runs`."""
     shared = coded.sparkSession.sparkContext.broadcast((frequent, chosen))
 
+    def once(parts: list[np.ndarray]) -> list[np.ndarray]:
+        first = np.unique(parts[0], return_index=True)[1]
+        return [part[first] for part in parts]
+
+    def pack(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
+        runs, contexts, belows = once([np.concatenate(parts) for parts in zip(*waiting)])
+        return in_buckets(bits, runs, contexts=contexts, belows=belows)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, chosen = shared.value
+        waiting = []
         for symbols in decoded(batches):
             found = frequent_runs(symbols, context_words, frequent)
             at = np.flatnonzero(passes(chosen, found[0]))
-            at = at[np.unique(found[0][at], return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(part[at].view(np.int64)) for part in found], names=["run", "context", "below"])
+            if len(at):
+                waiting.append(once([part[at] for part in found]))
+            if sum(len(runs) for runs, *_ in waiting) > 2 * MOST_HELD:
+                yield pack(waiting)
+                waiting = []
+        if waiting:
+            yield pack(waiting)
+
+    def merge(bucket: pa.Table) -> pa.Table:
+        parts = once([runs_of(bucket), values_of(bucket["contexts"], np.uint64), values_of(bucket["belows"], np.uint64)])
+        return pa.table([part.view(np.int64) for part in parts], names=["run", "context", "below"])
 
-    return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
+    packed = coded.mapInArrow(find, "bucket long, runs binary, contexts binary, belows binary")
+    return packed.groupBy("bucket").applyInArrow(merge, "run long, context long, below long")
 
 
 def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch: Scratch) -> Iterator[DataFrame]:
@@ -232,6 +262,8 @@ def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch:
     coded texts, and ``tokens`` is how many words they have.
     """
     weight, lower = shape.smoothing, words
+    # As many buckets of runs as keep each one small.
+    bits = max((tokens // BUCKET_TOKENS).bit_length(), 4)
     n, before, whole, known = map(F.col, ("n", "before", "whole", "known"))
     for length in range(1, shape.depth + 1):
         frequent = hash_filter(lower.where(n >= shape.least))
@@ -239,8 +271,8 @@ def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch:
             return
         shares = lower.select(F.col("run").alias("below"), F.col("share").alias("before"))
         # Most runs occur once: they are counted by hash alone, and only frequent ones are taken apart.
-        counts = scratch.save(count_runs(coded, length, frequent, shape.least, tokens))
-        parts = parts_of_runs(coded, length, frequent, hash_filter(counts))
+        counts = scratch.save(count_runs(coded, length, frequent, shape.least, bits))
+        parts = parts_of_runs(coded, length, frequent, hash_filter(counts), bits)
         nexts = scratch.save(counts.join(parts, "run").join(shares, "below").drop("below"))
         # How well a context predicts each occurrence when it is left out of the counts, against the suffix.
         fit = n * F.log((n - 1 + weight * before) / before)
