@@ -32,7 +32,7 @@ class Scratch:
         """As :func:`save`, until :meth:`close`."""
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         # Spark deletes a step's shuffle files once the driver has collected its plan.
         self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
