@@ -37,8 +37,8 @@ MOST_FILTER_BITS, FILTER_SHIFTS = 1 << 27, (0, 27, 37)
 TEXT_BYTES, MOST_HELD = 1 << 21, 1 << 19
 #: Runs whose values a task looks up itself.
 MOST_COMMON = 1 << 20
-#: Tokens of all texts for each bucket of runs.
-BUCKET_TOKENS = 1 << 20
+#: Tokens of all texts for each bucket of runs, and the bytes of text that make up about one token.
+BUCKET_TOKENS, TOKEN_BYTES = 1 << 20, 8
 
 
 @dataclass(frozen=True)
@@ -167,8 +167,13 @@ def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray)
     return run[at], below[at - 1], below[at]
 
 
+def bucket_bits(tokens: int) -> int:
+    """How many bits of a hash tell its bucket."""
+    return max((tokens // BUCKET_TOKENS).bit_length(), 4)
+
+
 def in_buckets(bits: int, runs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Distinct ``runs`` in rising order, and the values of each, as packed lists: one row for each bucket of hashes."""
+    """``runs`` in rising order, and the values of each, as packed lists: one row for each bucket of hashes."""
     buckets = (runs >> np.uint64(64 - bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     lists = {"runs": [planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(runs, starts[1:])]}
@@ -263,7 +268,7 @@ def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch:
     """
     weight, lower = shape.smoothing, words
     # As many buckets of runs as keep each one small.
-    bits = max((tokens // BUCKET_TOKENS).bit_length(), 4)
+    bits = bucket_bits(tokens)
     n, before, whole, known = map(F.col, ("n", "before", "whole", "known"))
     for length in range(1, shape.depth + 1):
         frequent = hash_filter(lower.where(n >= shape.least))
@@ -305,6 +310,8 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
 
     The most frequent runs of words are looked up where the text is; all
     others are joined, and none of them is frequent enough to crowd a task.
+    Rows are told apart by their place, so ``documents`` should come from a
+    stored table, which gives them in the same order if a task is repeated.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -335,6 +342,10 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     order = np.argsort(common["run"].to_numpy().view(np.uint64))
     found = [common["run"].to_numpy().view(np.uint64)[order], *(common[c].to_numpy()[order] for c in ("known", "base", "score"))]
     shared = documents.sparkSession.sparkContext.broadcast((found, hash_filter(values)))
+    text_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = bucket_bits(text_bytes // TOKEN_BYTES)
+
+    names = ["bucket", "row", "key", "n_tokens", "n_known", "base_score", "score", "runs", "rows"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (runs, *gains), known = shared.value
@@ -354,21 +365,37 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
                 left.append((owner[at], run[at]))
                 run = longer(run, symbols)
             owners, rest = map(np.concatenate, zip(*left))
-            order = np.argsort(owners, kind="stable")
-            edges = np.concatenate([[0], np.bincount(owners, minlength=len(size)).cumsum()])
-            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(rest[order].view(np.int64)))
-            columns = [batch["key"], pa.array(size), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "n_tokens", "n_known", "base_score", "score", "runs"])
-
-    scored = save(
-        rows.select("key", "text")
-        .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double, runs array<long>")
-        .withColumn("row", F.monotonically_increasing_id()),
-        "text_scores",
+            own = [batch["key"], pa.array(size), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+            place_of = batch["row"].to_numpy()
+            lists = [pa.nulls(len(size), pa.binary())] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(place_of % (1 << bits)), batch["row"], *own, *lists], names=names)
+            if len(rest):
+                order = np.argsort(rest)
+                packed = in_buckets(bits, rest[order], rows=place_of[owners[order]])
+                none = [pa.nulls(packed.num_rows, column.type) for column in (batch["row"], *own)]
+                yield pa.RecordBatch.from_arrays([packed["bucket"], *none, packed["runs"], packed["rows"]], names=names)
+
+    def look_up(texts: pa.Table, rarer: pa.Table) -> pa.Table:
+        is_list = pc.is_valid(texts["runs"])
+        own, lists = texts.filter(pc.invert(is_list)).select(names[1:-2]), texts.filter(is_list)
+        if not lists.num_rows or not rarer.num_rows:
+            return own
+        known = rarer["run"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        runs = runs_of(lists)
+        spot = order[np.minimum(np.searchsorted(known, runs, sorter=order), len(known) - 1)]
+        hit = known[spot] == runs
+        places, at = np.unique(values_of(lists["rows"], np.int64)[hit], return_inverse=True)
+        n_known, base, score = (np.bincount(at, rarer[c].to_numpy()[spot[hit]], len(places)) for c in ("known", "base", "score"))
+        none = [pa.nulls(len(places), own.schema.field(name).type) for name in ("key", "n_tokens")]
+        found = [pa.array(places), *none, pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score)]
+        return pa.concat_tables([own, pa.table(found, schema=own.schema)])
+
+    columns = f"row long, key {kind}, n_tokens long, n_known long, base_score double, score double"
+    texts = rows.select("key", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        score, f"bucket long, {columns}, runs binary, rows binary"
     )
-    sums = ("n_known", "base_score", "score")
-    found = scored.select("row", F.explode("runs").alias("run")).join(values.select("run", "known", "base", F.col("score").alias("gain")), "run")
-    gains = found.groupBy("row").agg(*[F.sum(c).alias(f"{name}_found") for c, name in zip(("known", "base", "gain"), sums)])
-    whole = scored.drop("runs").join(gains, "row", "left").withColumnRenamed("key", key)
-    whole = whole.withColumns({name: F.col(name) + F.coalesce(f"{name}_found", F.lit(0)) for name in sums})
+    rarer = values.where(n < least).select(F.shiftrightunsigned("run", 64 - bits).alias("bucket"), "run", "known", "base", "score")
+    sums = texts.groupBy("bucket").cogroup(rarer.groupBy("bucket")).applyInArrow(look_up, columns)
+    whole = sums.groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return whole.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
