@@ -68,7 +68,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     left = postings.select("bytes", "values", F.col("fingerprint").alias("a"))
     right = postings.select("bytes", "values", F.col("fingerprint").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, ["bytes", "values"]).where(near).select("a", "b").distinct()
+    # The planner takes the postings to be as small as the fingerprints they come from, and would broadcast them.
+    return left.join(right.hint("merge"), ["bytes", "values"]).where(near).select("a", "b").distinct()
 
 
 def near_duplicate_groups(
