@@ -90,6 +90,21 @@ def test_changed_content_stops_the_swap(spark, tmp_path, monkeypatch):
     assert files(path) == before
 
 
+def test_small_files_are_shared_out_over_many_tasks(spark, tmp_path, monkeypatch):
+    path, tasks = str(tmp_path / "bronze"), []
+    schema = loads(spark, path, 40, [None])
+    checksum, size = compaction.audit.content_checksum, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def counted(df, *args):
+        tasks.append(df.rdd.getNumPartitions())
+        return checksum(df, *args)
+
+    monkeypatch.setattr(compaction.audit, "content_checksum", counted)
+    assert compaction.compact(spark, path, schema) == 40
+    assert tasks[0] >= 20
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_compacted_bronze_holds_the_clean_rows(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,21 @@ def duplicate_submissions(raw: DataFrame, spec: Questionnaire = BIG_FIVE) -> Dat
 
 
 def row_text(df: DataFrame, cols: tuple[str, ...], sep: str = "|") -> Column:
-    """Canonical text of a row: doubles as decimal(20,4), dates as yyyy-MM-dd, NULL as \\N."""
+    """Canonical text of a row: doubles as decimal(20,4), dates as yyyy-MM-dd, NULL as \\N.
+
+    Neighbouring doubles are cast as one array: the generated code is then a
+    short loop, where one cast for each column is too long to be compiled.
+    """
     types = dict(df.dtypes)
     parts = []
-    for c in cols:
-        t = types[c]
-        if t in ("double", "float"):
-            v = F.col(c).cast("decimal(20,4)").cast("string")
-        elif t == "date":
-            v = F.date_format(F.col(c), "yyyy-MM-dd")
-        else:
-            v = F.col(c).cast("string")
-        parts.append(F.coalesce(v, F.lit("\\N")))
+    for is_number, group in groupby(cols, lambda c: types[c] in ("double", "float")):
+        if is_number:
+            texts = F.array(*group).cast("array<decimal(20,4)>").cast("array<string>")
+            parts.append(F.array_join(texts, sep, "\\N"))
+            continue
+        for c in group:
+            v = F.date_format(F.col(c), "yyyy-MM-dd") if types[c] == "date" else F.col(c).cast("string")
+            parts.append(F.coalesce(v, F.lit("\\N")))
     return F.concat_ws(sep, *parts)
 
 

@@ -401,8 +401,9 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     path = storage.run_folder(spark, "bronze_compaction")
     rows = clean.with_partition_key(clean.clean(tables.responses(spark, data_dir), keep=("loaded_at",)))
     schema = rows.drop("loaded_at").schema
-    for batch in load_batches(rows, "month"):
-        bronze.write_partitioned(batch.drop("loaded_at"), path, "append")
+    with storage.partition_size(spark, compaction.TASK_SIZE):
+        for batch in load_batches(rows, "month"):
+            bronze.write_partitioned(batch.drop("loaded_at"), path, "append")
     return compact_table(spark, path, schema) if bronze.exists(spark, path) else spark.createDataFrame(
         [], "year_month string, rows bigint, checksum decimal(38,0), files_before bigint, files_after bigint"
     )

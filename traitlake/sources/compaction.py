@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from traitlake.operators import audit
-from traitlake.sources import bronze
+from traitlake.sources import bronze, storage
 
 SMALL_FILE = 64 * 1024 * 1024
+#: What a task reads at once, so that small files are shared out evenly.
+TASK_SIZE = "8m"
 WORK, MOVES, DONE = "_compaction-", "moves.json", "finished.json"
 
 
@@ -86,15 +88,16 @@ def compact(spark: SparkSession, path: str, schema: StructType, small: int = SMA
     parts = spark.createDataFrame(list(parts.items()), "month string, parts long")
     rows = spark.read.schema(schema).option("basePath", path).parquet(*replaced)
     work = f"{path.rstrip('/')}/{WORK}{uuid.uuid4().hex[:12]}"
-    dealt = rows.withColumn("row", F.monotonically_increasing_id()).join(parts, F.col("month").eqNullSafe(F.col(bronze.PARTITION_COL)))
-    dealt = dealt.repartition(bronze.PARTITION_COL, F.pmod("row", "parts")).select(*schema.names)
-    dealt.write.option("compression", bronze.COMPRESSION).partitionBy(bronze.PARTITION_COL).parquet(f"{work}/merged")
-
     columns = tuple(c for c in schema.names if c != bronze.PARTITION_COL)
-    merged = spark.read.schema(schema).parquet(f"{work}/merged")
     content = lambda df: {tuple(row) for row in audit.content_checksum(df, columns, (bronze.PARTITION_COL,)).collect()}
-    if content(rows) != content(merged):
-        raise ContentChanged(f"merged files under {work} differ from those they were made of")
+    with storage.partition_size(spark, TASK_SIZE):
+        same_month = F.col("month").eqNullSafe(F.col(bronze.PARTITION_COL))
+        dealt = rows.withColumn("row", F.monotonically_increasing_id()).join(F.broadcast(parts), same_month)
+        dealt = dealt.repartition(bronze.PARTITION_COL, F.pmod("row", "parts")).select(*schema.names)
+        dealt.write.option("compression", bronze.COMPRESSION).partitionBy(bronze.PARTITION_COL).parquet(f"{work}/merged")
+        merged = spark.read.schema(schema).parquet(f"{work}/merged")
+        if content(rows) != content(merged):
+            raise ContentChanged(f"merged files under {work} differ from those they were made of")
 
     folder = lambda file: "/".join(file.split("/")[-2:])
     moves = [(file, f"{work}/replaced/{folder(file)}") for file in replaced]

@@ -61,3 +61,20 @@ def temporary(df: DataFrame, job: str) -> Iterator[DataFrame]:
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def partition_size(spark: SparkSession, size: str) -> Iterator[None]:
+    """Aim at tasks that read ``size`` from files or from a shuffle, until the end of the block.
+
+    Spark's own sizes suit large tables: a small load, or many small files, would be left to one or two tasks.
+    """
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
