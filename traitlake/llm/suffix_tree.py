@@ -31,14 +31,20 @@ from traitlake.llm.shared import Scratch, save
 
 #: The symbol after a text's last word; no word holds white space.
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
-FACTOR = np.uint64(0x9E3779B97F4A7C17)
+FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C17), np.uint64(0xD6E8FEB86659FD93)
 MOST_FILTER_BITS, FILTER_SHIFTS = 1 << 27, (0, 27, 37)
-#: Text that is split at once, and runs that a task holds before it sends their counts.
-TEXT_BYTES, MOST_HELD = 1 << 21, 1 << 19
+#: White space as zero, A-Z as a-z. The character zero takes the place of a tab.
+LETTERS = bytes(0 if b in b" \t\n\v\f\r" else 9 if b == 0 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Longer words are hashed one by one.
+LONG_WORD = 64
+#: Text that is split at once.
+TEXT_BYTES = 1 << 22
 #: Runs whose values a task looks up itself.
 MOST_COMMON = 1 << 20
 #: Tokens of all texts for each bucket of runs, and the bytes of text that make up about one token.
-BUCKET_TOKENS, TOKEN_BYTES = 1 << 20, 8
+BUCKET_TOKENS, TOKEN_BYTES = 1 << 21, 8
+#: The sums of 2 ** BLOCK_BITS neighbouring texts travel together.
+BLOCK_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -57,20 +63,44 @@ class Shape:
     set_aside: float = 0.75
 
 
+def hashes_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``data``, eight bytes at a time. Seven more bytes follow the last word."""
+    eights = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    result, left = sizes.astype(np.uint64) * FACTOR, np.flatnonzero(sizes <= LONG_WORD)
+    for done in range(0, LONG_WORD, 8):
+        more = np.minimum(sizes[left] - done, 8).astype(np.uint64)
+        mixed = (result[left] ^ eights[starts[left] + done] << (np.uint64(64) - np.uint64(8) * more)) * MIXER
+        mixed = (mixed ^ mixed >> np.uint64(32)) * FACTOR
+        result[left] = mixed ^ mixed >> np.uint64(29)
+        left = left[sizes[left] > done + 8]
+        if not len(left):
+            break
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        result[i] = xxhash.xxh64_intdigest(data[starts[i] : starts[i] + sizes[i]])
+    return result
+
+
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every text's words (between white space, A-Z as a-z) and its end, as hashes; each one's text and its place there."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    words, text = pc.list_flatten(split), pc.list_parent_indices(split)
-    filled = pc.greater(pc.binary_length(words), 0)
-    coded = words.filter(filled).dictionary_encode()
-    kinds = coded.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, kinds), np.uint64, len(kinds))
-    sizes = np.bincount(text.filter(filled).to_numpy(zero_copy_only=False), minlength=len(texts)) + 1
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], lengths.cumsum(dtype=np.int64)])
+    joined = b"".join(text.as_buffer() for text in texts.cast(pa.large_binary()) if text.is_valid)
+    data = np.frombuffer(joined.translate(LETTERS) + bytes(8), np.uint8)
+    filled = data != 0
+    opens, closes = filled.copy(), filled.copy()
+    opens[1:] &= ~filled[:-1]
+    closes[:-1] &= ~filled[1:]
+    # No word reaches over the end of its text.
+    opens[bounds] = filled[bounds]
+    closes[bounds[1:] - 1] = filled[bounds[1:] - 1]
+    starts = np.flatnonzero(opens)
+    first = np.searchsorted(starts, bounds)
+    sizes = np.diff(first) + 1
     ends = sizes.cumsum() - 1
     symbols = np.full(sizes.sum(), END)
     is_word = np.ones(len(symbols), bool)
     is_word[ends] = False
-    symbols[is_word] = hashes[coded.indices.to_numpy(zero_copy_only=False)]
+    symbols[is_word] = hashes_of(data, starts, np.flatnonzero(closes) + 1 - starts)
     return symbols, np.repeat(np.arange(len(texts)), sizes), np.arange(len(symbols)) - np.repeat(ends - sizes + 1, sizes)
 
 
@@ -132,20 +162,22 @@ def coded_texts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(code, "kinds binary, codes binary")
 
 
-def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The symbols of each row of :func:`coded_texts`."""
+def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.uint64, np.ndarray]]:
+    """The symbols of each row of :func:`coded_texts`, after a hash that names the row."""
     for batch in batches:
         for kinds, codes in zip(batch["kinds"], batch["codes"]):
-            yield from_planes(kinds.as_py(), np.uint64)[from_planes(codes.as_py(), np.uint32)]
+            name = xxhash.xxh64_intdigest(codes.as_buffer(), xxhash.xxh32_intdigest(kinds.as_buffer()))
+            yield np.uint64(name), from_planes(kinds.as_py(), np.uint64)[from_planes(codes.as_py(), np.uint32)]
 
 
 def count_words(coded: DataFrame) -> DataFrame:
     """(run, n): every word of the coded texts and the texts' ends, with their occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols in decoded(batches):
-            words, counts = np.unique(symbols, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["run", "n"])
+        for batch in batches:
+            for kinds, codes in zip(batch["kinds"], batch["codes"]):
+                counts = np.bincount(from_planes(codes.as_py(), np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array(from_planes(kinds.as_py(), np.int64)), pa.array(counts)], names=["run", "n"])
 
     return coded.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
@@ -169,7 +201,7 @@ def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray)
 
 def bucket_bits(tokens: int) -> int:
     """How many bits of a hash tell its bucket."""
-    return max((tokens // BUCKET_TOKENS).bit_length(), 4)
+    return max((tokens // BUCKET_TOKENS).bit_length(), 6)
 
 
 def in_buckets(bits: int, runs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -192,72 +224,53 @@ def values_of(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least: int, bits: int) -> DataFrame:
-    """(run, n): the runs of a context and its next word that occur ``least`` times or more.
+    """(run, n, source): the runs of a context and its next word that occur ``least`` times or more.
 
-    Most runs are rare, so they travel as packed lists: each task sends the
-    runs it has, sorted and with their counts, in 2 ** ``bits`` buckets by hash.
+    ``source`` names one of the coded rows that have the run. Most runs are
+    rare, so they travel as packed lists: the runs of a coded row, sorted and
+    with their counts, in 2 ** ``bits`` buckets by hash.
     """
     shared = coded.sparkSession.sparkContext.broadcast(frequent)
 
-    def pack(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return in_buckets(bits, runs, counts=counts.astype(np.uint32))
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for symbols in decoded(batches):
-            waiting.append(frequent_runs(symbols, context_words, shared.value)[0])
-            if sum(map(len, waiting)) > MOST_HELD:
-                yield pack(waiting)
-                waiting = []
-        if any(map(len, waiting)):
-            yield pack(waiting)
+        for source, symbols in decoded(batches):
+            runs, counts = np.unique(frequent_runs(symbols, context_words, shared.value)[0], return_counts=True)
+            if len(runs):
+                packed = in_buckets(bits, runs, counts=counts.astype(np.uint32))
+                yield packed.append_column("source", pa.array(np.full(packed.num_rows, source).view(np.int64)))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         runs, counts = runs_of(bucket), values_of(bucket["counts"], np.uint32)
+        sources = np.repeat(bucket["source"].to_numpy(), pc.binary_length(bucket["counts"]).to_numpy() // 4)
         order = np.argsort(runs)
         runs = runs[order]
         first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
         sums = np.add.reduceat(counts[order], first, dtype=np.int64)
         kept = sums >= least
-        return pa.table({"run": runs[first][kept].view(np.int64), "n": sums[kept]})
+        return pa.table({"run": runs[first][kept].view(np.int64), "n": sums[kept], "source": sources[order[first[kept]]]})
 
-    packed = coded.mapInArrow(find, "bucket long, runs binary, counts binary")
-    return packed.groupBy("bucket").applyInArrow(add_up, "run long, n long")
+    packed = coded.mapInArrow(find, "bucket long, runs binary, counts binary, source long")
+    return packed.groupBy("bucket").applyInArrow(add_up, "run long, n long, source long")
 
 
-def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, chosen: np.ndarray, bits: int) -> DataFrame:
-    """(run, context, below) for the runs that pass ``chosen``, once each; they travel as in :func:`count_runs`."""
-    shared = coded.sparkSession.sparkContext.broadcast((frequent, chosen))
+def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, counts: DataFrame) -> DataFrame:
+    """(run, context, below) for the runs of :func:`count_runs`, once each, and for some others.
 
-    def once(parts: list[np.ndarray]) -> list[np.ndarray]:
-        first = np.unique(parts[0], return_index=True)[1]
-        return [part[first] for part in parts]
-
-    def pack(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
-        runs, contexts, belows = once([np.concatenate(parts) for parts in zip(*waiting)])
-        return in_buckets(bits, runs, contexts=contexts, belows=belows)
+    Only the coded row that is a run's source takes it apart, so that frequent
+    runs don't travel from everywhere.
+    """
+    chosen = hash_filter(counts.select(F.col("run").bitwiseXOR(F.col("source")).alias("run")))
+    shared = coded.sparkSession.sparkContext.broadcast((frequent, chosen))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, chosen = shared.value
-        waiting = []
-        for symbols in decoded(batches):
+        for source, symbols in decoded(batches):
             found = frequent_runs(symbols, context_words, frequent)
-            at = np.flatnonzero(passes(chosen, found[0]))
-            if len(at):
-                waiting.append(once([part[at] for part in found]))
-            if sum(len(runs) for runs, *_ in waiting) > 2 * MOST_HELD:
-                yield pack(waiting)
-                waiting = []
-        if waiting:
-            yield pack(waiting)
+            at = np.flatnonzero(passes(chosen, found[0] ^ source))
+            at = at[np.unique(found[0][at], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(part[at].view(np.int64)) for part in found], names=["run", "context", "below"])
 
-    def merge(bucket: pa.Table) -> pa.Table:
-        parts = once([runs_of(bucket), values_of(bucket["contexts"], np.uint64), values_of(bucket["belows"], np.uint64)])
-        return pa.table([part.view(np.int64) for part in parts], names=["run", "context", "below"])
-
-    packed = coded.mapInArrow(find, "bucket long, runs binary, contexts binary, belows binary")
-    return packed.groupBy("bucket").applyInArrow(merge, "run long, context long, below long")
+    return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
 
 
 def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch: Scratch) -> Iterator[DataFrame]:
@@ -277,8 +290,8 @@ def grow(coded: DataFrame, words: DataFrame, tokens: int, shape: Shape, scratch:
         shares = lower.select(F.col("run").alias("below"), F.col("share").alias("before"))
         # Most runs occur once: they are counted by hash alone, and only frequent ones are taken apart.
         counts = scratch.save(count_runs(coded, length, frequent, shape.least, bits))
-        parts = parts_of_runs(coded, length, frequent, hash_filter(counts), bits)
-        nexts = scratch.save(counts.join(parts, "run").join(shares, "below").drop("below"))
+        parts = parts_of_runs(coded, length, frequent, counts)
+        nexts = scratch.save(counts.drop("source").join(parts, "run").join(shares, "below").drop("below"))
         # How well a context predicts each occurrence when it is left out of the counts, against the suffix.
         fit = n * F.log((n - 1 + weight * before) / before)
         sums = nexts.groupBy("context").agg(F.sum("n").alias("known"), F.sum("before").alias("before"), F.sum(fit).alias("fit"))
@@ -346,6 +359,7 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     bits = bucket_bits(text_bytes // TOKEN_BYTES)
 
     names = ["bucket", "row", "key", "n_tokens", "n_known", "base_score", "score", "runs", "rows"]
+    sums_of = {"n_known": np.int64, "base_score": np.float64, "score": np.float64}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (runs, *gains), known = shared.value
@@ -378,6 +392,10 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
     def look_up(texts: pa.Table, rarer: pa.Table) -> pa.Table:
         is_list = pc.is_valid(texts["runs"])
         own, lists = texts.filter(pc.invert(is_list)).select(names[1:-2]), texts.filter(is_list)
+        blocks = pa.array(own["row"].to_numpy() >> BLOCK_BITS)
+        own = own.add_column(0, "block", blocks)
+        for name in ("rows", *sums_of):
+            own = own.append_column(f"{name}_list", pa.nulls(own.num_rows, pa.binary()))
         if not lists.num_rows or not rarer.num_rows:
             return own
         known = rarer["run"].to_numpy().view(np.uint64)
@@ -386,16 +404,34 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
         spot = order[np.minimum(np.searchsorted(known, runs, sorter=order), len(known) - 1)]
         hit = known[spot] == runs
         places, at = np.unique(values_of(lists["rows"], np.int64)[hit], return_inverse=True)
-        n_known, base, score = (np.bincount(at, rarer[c].to_numpy()[spot[hit]], len(places)) for c in ("known", "base", "score"))
-        none = [pa.nulls(len(places), own.schema.field(name).type) for name in ("key", "n_tokens")]
-        found = [pa.array(places), *none, pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score)]
-        return pa.concat_tables([own, pa.table(found, schema=own.schema)])
-
-    columns = f"row long, key {kind}, n_tokens long, n_known long, base_score double, score double"
+        sums = [np.bincount(at, rarer[c].to_numpy()[spot[hit]], len(places)) for c in ("known", "base", "score")]
+        # One row for each block of texts, with the sums of all of its texts.
+        starts = np.flatnonzero(np.diff(places >> BLOCK_BITS, prepend=-1))
+        found = {"block": places[starts] >> BLOCK_BITS}
+        for name, values in zip(("rows", *sums_of), (places, *sums)):
+            parts = np.split(values.astype(sums_of.get(name, np.int64)), starts[1:])
+            found[f"{name}_list"] = pa.array([planes(part) for part in parts if len(part)], pa.binary())
+        found |= {name: pa.nulls(len(starts), own.schema.field(name).type) for name in names[1:-2]}
+        return pa.concat_tables([own, pa.table(found).select(own.column_names).cast(own.schema)])
+
+    def add_up(block: pa.Table) -> pa.Table:
+        is_list = pc.is_valid(block["rows_list"])
+        own, lists = block.filter(pc.invert(is_list)), block.filter(is_list)
+        result = own.select(names[2:-2])
+        if lists.num_rows:
+            order = np.argsort(own["row"].to_numpy())
+            at = order[np.searchsorted(own["row"].to_numpy(), values_of(lists["rows_list"], np.int64), sorter=order)]
+            for name, kind in sums_of.items():
+                more = np.bincount(at, values_of(lists[f"{name}_list"], kind), own.num_rows).astype(kind)
+                result = result.set_column(result.column_names.index(name), name, pa.array(own[name].to_numpy() + more))
+        return result
+
+    columns = f"key {kind}, n_tokens long, n_known long, base_score double, score double"
     texts = rows.select("key", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        score, f"bucket long, {columns}, runs binary, rows binary"
+        score, f"bucket long, row long, {columns}, runs binary, rows binary"
     )
     rarer = values.where(n < least).select(F.shiftrightunsigned("run", 64 - bits).alias("bucket"), "run", "known", "base", "score")
-    sums = texts.groupBy("bucket").cogroup(rarer.groupBy("bucket")).applyInArrow(look_up, columns)
-    whole = sums.groupBy("row").agg(F.max("key").alias(key), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    lists = ", ".join(f"{name}_list binary" for name in ("rows", *sums_of))
+    sums = texts.groupBy("bucket").cogroup(rarer.groupBy("bucket")).applyInArrow(look_up, f"block long, row long, {columns}, {lists}")
+    whole = sums.groupBy("block").applyInArrow(add_up, columns).withColumnRenamed("key", key)
     return whole.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
