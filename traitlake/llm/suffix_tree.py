@@ -182,10 +182,10 @@ def count_words(coded: DataFrame) -> DataFrame:
     return coded.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(run, context, below) of every run of a context and its next word whose two parts are ``frequent``.
+def runs_inside(symbols: np.ndarray, context_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(at, run, below): where a context and its next word end, and the runs that end at each symbol.
 
-    ``below`` is the run without its first word. A run with a rarer part can't be frequent itself.
+    ``below`` is the run without its first word, so ``below[at - 1]`` is the context.
     """
     run, inside, ends = symbols, np.ones(len(symbols), bool), symbols == END
     inside[:context_words] = False
@@ -193,10 +193,13 @@ def frequent_runs(symbols: np.ndarray, context_words: int, frequent: np.ndarray)
         below, run = run, longer(run, symbols)
         # No run reaches over the end of the text before.
         inside[back:] &= ~ends[:-back]
-    at = np.flatnonzero(inside)
+    return np.flatnonzero(inside), run, below
+
+
+def with_frequent_parts(at: np.ndarray, below: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The places of runs whose two parts are ``frequent``. A run with a rarer part can't be frequent itself."""
     at = at[passes(frequent, below[at])]
-    at = at[passes(frequent, below[at - 1])]
-    return run[at], below[at - 1], below[at]
+    return at[passes(frequent, below[at - 1])]
 
 
 def bucket_bits(tokens: int) -> int:
@@ -234,7 +237,8 @@ def count_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, least
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, symbols in decoded(batches):
-            runs, counts = np.unique(frequent_runs(symbols, context_words, shared.value)[0], return_counts=True)
+            at, run, below = runs_inside(symbols, context_words)
+            runs, counts = np.unique(run[with_frequent_parts(at, below, shared.value)], return_counts=True)
             if len(runs):
                 packed = in_buckets(bits, runs, counts=counts.astype(np.uint32))
                 yield packed.append_column("source", pa.array(np.full(packed.num_rows, source).view(np.int64)))
@@ -265,10 +269,11 @@ def parts_of_runs(coded: DataFrame, context_words: int, frequent: np.ndarray, co
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, chosen = shared.value
         for source, symbols in decoded(batches):
-            found = frequent_runs(symbols, context_words, frequent)
-            at = np.flatnonzero(passes(chosen, found[0] ^ source))
-            at = at[np.unique(found[0][at], return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(part[at].view(np.int64)) for part in found], names=["run", "context", "below"])
+            at, run, below = runs_inside(symbols, context_words)
+            at = with_frequent_parts(at[passes(chosen, run[at] ^ source)], below, frequent)
+            at = at[np.unique(run[at], return_index=True)[1]]
+            found = run[at], below[at - 1], below[at]
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)) for part in found], names=["run", "context", "below"])
 
     return coded.mapInArrow(find, "run long, context long, below long").dropDuplicates(["run"])
 
@@ -371,9 +376,12 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
             for length in range(1, shape.depth + 2):
                 at = np.flatnonzero(place >= length - 1)
                 at = at[passes(known, run[at])]
+                # In order, neighbouring look-ups stay in the processor's cache.
+                at = at[np.argsort(run[at])]
                 spot = np.minimum(np.searchsorted(runs, run[at]), max(len(runs) - 1, 0))
                 hit = runs[spot] == run[at] if len(runs) else np.zeros(len(at), bool)
-                for total, gain in zip(sums, gains):
+                # Only single words count as known and have a base score.
+                for total, gain in list(zip(sums, gains))[0 if length == 1 else 2 :]:
                     total += np.bincount(owner[at[hit]], gain[spot[hit]], len(size))
                 at = at[~hit]
                 left.append((owner[at], run[at]))
@@ -400,11 +408,12 @@ def score_texts(documents: DataFrame, train: str, key: str = "doc_id", text: str
             return own
         known = rarer["run"].to_numpy().view(np.uint64)
         order = np.argsort(known)
-        runs = runs_of(lists)
-        spot = order[np.minimum(np.searchsorted(known, runs, sorter=order), len(known) - 1)]
+        known, runs = known[order], runs_of(lists)
+        spot = np.minimum(np.searchsorted(known, runs), len(known) - 1)
         hit = known[spot] == runs
+        spot = order[spot[hit]]
         places, at = np.unique(values_of(lists["rows"], np.int64)[hit], return_inverse=True)
-        sums = [np.bincount(at, rarer[c].to_numpy()[spot[hit]], len(places)) for c in ("known", "base", "score")]
+        sums = [np.bincount(at, rarer[c].to_numpy()[spot], len(places)) for c in ("known", "base", "score")]
         # One row for each block of texts, with the sums of all of its texts.
         starts = np.flatnonzero(np.diff(places >> BLOCK_BITS, prepend=-1))
         found = {"block": places[starts] >> BLOCK_BITS}
